@@ -13,6 +13,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backroom.functions.columns import exact_sum
+
 # US-dollar value of one unit of each currency.
 USD_RATES = {"USD": 1.0, "EUR": 1.08, "INR": 0.012, "JPY": 0.0064, "GBP": 1.25, "AUD": 0.66,
              "CAD": 0.74}
@@ -80,7 +82,7 @@ def posts_per_age(joined: DataFrame) -> DataFrame:
 
 def top_accounts(txns: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` accounts with the largest ``totalSpent`` (top-k, no full sort)."""
-    return (txns.groupBy("accountId").agg(F.sum("amount").alias("totalSpent"))
+    return (txns.groupBy("accountId").agg(exact_sum("amount").alias("totalSpent"))
             .orderBy(F.col("totalSpent").desc(), F.col("accountId").asc()).limit(int(k)))
 
 

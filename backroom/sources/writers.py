@@ -47,13 +47,14 @@ def write_parquet(df: DataFrame, path: str) -> None:
 def write_partitioned(df: DataFrame, path: str, by: list[str] | str) -> None:
     """One directory per value of ``by``.
 
-    Rows are first hash-partitioned on ``by`` so each value is written by one
-    task (one file per directory instead of one per task per directory).
-    With a high-cardinality key such as a customer id this still makes one
-    directory per value; prefer a coarser key for very large tables.
+    Rows are rebalanced on ``by`` first, so a value's rows are written by few
+    tasks (few files per directory) while adaptive execution splits a value
+    that holds a large share of the rows over several writers. With a
+    high-cardinality key such as a customer id this still makes one directory
+    per value; prefer a coarser key for very large tables.
     """
     by = [by] if isinstance(by, str) else list(by)
-    df.repartition(*[F.col(c) for c in by]).write.mode("overwrite").partitionBy(*by).parquet(path)
+    df.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by).parquet(path)
 
 
 def write_multi_format(df: DataFrame, paths: dict[str, str]) -> None:
