@@ -22,7 +22,7 @@ def load_sql(name: str, folder: str = _HERE) -> str:
         with open(os.path.join(_HERE, "valid_trips.sql"), encoding="utf-8") as fh:
             valid = "\n".join(l for l in fh.read().splitlines() if not l.startswith("--"))
         text = text.replace("{valid_trips}", valid)
-    return re.sub(r"\{\{(\w+)(?::(\w+))?\}\}", lambda m: _json_field(m.group(1), m.group(2)), text)
+    return re.sub(r"\{\{(\w+)(?::([\w.]+))?\}\}", lambda m: _json_field(m.group(1), m.group(2)), text)
 
 
 _ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})$"
