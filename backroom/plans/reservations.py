@@ -193,3 +193,10 @@ def merge_room_attributes(spark: SparkSession, base: str, updates: dict | None =
     merged = C.merge_maps(attrs, updates, list(remove))
     return rooms.select("room_id", merged.alias("merged")).select(
         "room_id", "merged", C.lookup_default(F.col("merged"), lookup, default).alias("floor_value"))
+
+
+def pair_types_by_length(spark: SparkSession, base: str) -> DataFrame:
+    """Ordered pairs of equipment type names, the first at least as long."""
+    from backroom.operators.relational import pair_by_length
+    t = _t(spark, base, "equipment_types")
+    return pair_by_length(t, t, "type_name")

@@ -38,13 +38,17 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: StructType,
 
     Every line equal to the header line is dropped wherever it occurs (files
     that were concatenated keep their headers in the middle). Quoted fields
-    are honoured, empty fields read as null, and a value that does not parse
-    as its column type fails the job.
+    are honoured, text is kept exactly (no trimming), empty fields read as
+    null, and a value that does not parse as its column type fails the job.
     """
     header = header_line if header_line is not None else sep.join(schema.fieldNames())
     lines = spark.read.text(path).filter(F.col("value") != F.lit(header))
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    parsed = F.from_csv(F.col("value"), ddl, {"sep": sep, "mode": "FAILFAST"})
+    # An unquoted empty field is null while a quoted one ("") is empty text;
+    # with an empty nullValue Spark would read both as null, so the null
+    # marker is a character that plain CSV text does not hold.
+    parsed = F.from_csv(F.col("value"), ddl, {"sep": sep, "mode": "FAILFAST", "ignoreLeadingWhiteSpace": "false",
+                                              "ignoreTrailingWhiteSpace": "false", "nullValue": "\u0000"})
     return lines.select(parsed.alias("r")).select("r.*")
 
 
