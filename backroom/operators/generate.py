@@ -56,6 +56,32 @@ TABLE_ROWS = {
 }
 
 
+# Areas trips start and end in.
+TRIP_AREAS = ["Harbor Point", "Cedar Row", "Pinecrest", "Sunvale", "Old Mill Square", "Lakeview Gate",
+              "Granite Market", "Northfield Junction"]
+
+
+def generate_trips(spark: SparkSession, n: int, as_of: str = "2024-04-01 00:00:00", seed: int = 42,
+                   partitions: int | None = None) -> DataFrame:
+    """Trips in the landed CSV layout: starts up to 99,999 minutes before
+    ``as_of``, ends 5 to 54 minutes later, fare = distance x 10..19."""
+    s = seed
+    df = _numbered(spark, n, partitions)
+    start = (F.lit(as_of).cast("timestamp_ntz")
+             - F.make_dt_interval(F.lit(0), F.lit(0), uniform_int(s, "start", 0, 99_999)))
+    end = start + F.make_dt_interval(F.lit(0), F.lit(0), uniform_int(s, "dur", 5, 54))
+    dist = F.round(uniform_int(s, "dist", 100, 1600) / F.lit(100.0), 2)
+    iso = "yyyy-MM-dd'T'HH:mm:ss"
+    return df.select(
+        F.col("id").alias("tripId"), uniform_int(s, "driver", 0, 4999).cast("bigint").alias("driverId"),
+        pick(s, "vehicle", ["AUTO", "TAXI", "BIKE"]).alias("vehicleType"),
+        F.date_format(start, iso).alias("startTime"), F.date_format(end, iso).alias("endTime"),
+        pick(s, "from", TRIP_AREAS).alias("startLocation"), pick(s, "to", TRIP_AREAS).alias("endLocation"),
+        dist.alias("distanceKm"), F.round(dist * uniform_int(s, "rate", 10, 19), 2).alias("fareAmount"),
+        pick(s, "pay", ["CASH", "UPI", "CARD"]).alias("paymentMethod"),
+        F.round(uniform_int(s, "rating", 100, 500) / F.lit(100.0), 2).alias("customerRating"))
+
+
 def generate_table(spark: SparkSession, kind: str, n: int, seed: int = 42, partitions: int | None = None,
                    parent_rows: int | None = None) -> DataFrame:
     """One synthetic table of ``n`` rows. ``parent_rows`` is the size of the

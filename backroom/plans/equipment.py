@@ -252,3 +252,18 @@ def validate_api_requests(spark: SparkSession, base: str, out: str | None = None
         good.filter(F.col("route") == route).select("request_seq", "received_at", "target_id", *cols) \
             .write.mode("overwrite").parquet(f"{out}/valid/{route}")
     return res
+
+
+def run_overdue_reminders(spark: SparkSession, base: str, out: str, interval: str = "5 minutes"):
+    """Reminds overdue loans every ``interval``; each run reads the newest
+    reminder log, writes its reminders and the next log version."""
+    from backroom.streaming.timers import latest_version, run_every
+
+    def rule(as_of, batch_id):
+        prev = latest_version(spark, f"{out}/log", batch_id)
+        log = (spark.read.schema(LOG_SCHEMA).parquet(prev) if prev else spark.createDataFrame([], LOG_SCHEMA))
+        reminders, new_log = overdue_reminders_step(_t(spark, base, "allocations"), log, as_of)
+        reminders.write.mode("overwrite").parquet(f"{out}/reminders/batch={batch_id}")
+        new_log.write.mode("overwrite").parquet(f"{out}/log/batch={batch_id}")
+
+    return run_every(spark, interval, f"{out}/checkpoint", f"{out}/state", rule)

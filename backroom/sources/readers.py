@@ -13,7 +13,14 @@ from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """One Parquet table ``<base>/<name>.parquet``."""
+    """One Parquet table ``<base>/<name>.parquet``.
+
+    Instants in these tables are UTC and the jobs derive dates, hours and
+    labels from them, so the session time zone is pinned to UTC here (Spark
+    binds the zone into expressions when a plan is built).
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 

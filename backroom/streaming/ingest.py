@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backroom.session import path_exists
 from backroom.streaming import codecs
 from backroom.streaming.topics import rate_source, start
 
@@ -21,10 +22,10 @@ CURSOR_SCHEMA = "cursor bigint"
 
 
 def read_cursor(spark, path: str, default: int = 0) -> int:
-    try:
-        row = spark.read.schema(CURSOR_SCHEMA).parquet(path).agg(F.max("cursor")).first()
-    except Exception:
+    """The persisted cursor, or ``default`` before the first completed run."""
+    if not path_exists(spark, f"{path}/_SUCCESS"):
         return default
+    row = spark.read.schema(CURSOR_SCHEMA).parquet(path).agg(F.max("cursor")).first()
     return default if row is None or row[0] is None else int(row[0])
 
 
