@@ -102,15 +102,21 @@ def update_equipment_status(spark: SparkSession, base: str, out: str | None = No
     return spark.read.parquet(f"{out}/equipment")
 
 
-def apply_equipment_requests(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """All allocation, return and status requests replayed together."""
+def apply_equipment_requests(spark: SparkSession, base: str, out: str | None = None,
+                             state: str | None = None) -> DataFrame:
+    """All allocation, return and status requests replayed together. With
+    ``state``, a rerun resumes after the last request a previous run
+    applied, from the equipment and loan snapshots it left."""
+    from backroom.operators.resume import commit, resume_inputs
     out = _out(spark, out, "equipment-replay")
-    api, emp, eq = _t(spark, base, "api_requests"), _t(spark, base, "employees"), _t(spark, base, "equipment")
-    alloc = _t(spark, base, "allocations")
+    api, emp = _t(spark, base, "api_requests"), _t(spark, base, "employees")
+    api, snaps = resume_inputs(spark, state, api, {"equipment": _t(spark, base, "equipment"),
+                                                   "allocations": _t(spark, base, "allocations")})
+    eq, alloc = snaps["equipment"], snaps["allocations"]
     allocs = EQ.allocation_requests(api, emp, eq)
     rets = EQ.return_requests(api, alloc)
     sts = EQ.status_requests(api, eq)
-    outcome, state = EQ.replay(eq, allocs=allocs, returns=rets, statuses=sts)
+    outcome, items = EQ.replay(eq, allocs=allocs, returns=rets, statuses=sts)
     id_base = _loan_id_base(spark, base)
     outcome = outcome.withColumn("allocation_id", F.when(F.col("reject_reason").isNull(),
                                                          F.lit(id_base) + F.col("request_seq")).cast("bigint"))
@@ -122,10 +128,27 @@ def apply_equipment_requests(spark: SparkSession, base: str, out: str | None = N
                              "allocation_id", "left")
                   .filter(F.col("returned_at").isNull() & F.col("_r").isNull())
                   .groupBy("equipment_id").agg(F.count(F.lit(1)).alias("_open")))
-    final = (state.join(still_open, "equipment_id", "left")
+    final = (items.join(still_open, "equipment_id", "left")
              .select("equipment_id", "status",
                      (F.coalesce(F.col("_open"), F.lit(0)) + F.col("allocated")).cast("bigint").alias("open_loans")))
     final.write.mode("overwrite").parquet(f"{out}/equipment")
+    # New snapshots: equipment with its new status; loans closed by accepted
+    # returns and opened by accepted allocations.
+    acc_ret = rets.filter(F.col("reject_reason").isNull()).select(
+        "allocation_id", F.col("received_at").alias("_ret"), F.col("condition").alias("_c"))
+    loans = (alloc.join(acc_ret, "allocation_id", "left")
+             .select("allocation_id", "equipment_id", "employee_id", "allocated_at", "expected_return_at",
+                     F.coalesce("_ret", "returned_at").alias("returned_at"),
+                     F.coalesce("_c", "condition_on_return").alias("condition_on_return"))
+             .unionByName(outcome.filter(F.col("reject_reason").isNull()).select(
+                 "allocation_id", "equipment_id", "employee_id", F.col("received_at").alias("allocated_at"),
+                 "expected_return_at", F.lit(None).cast("timestamp").alias("returned_at"),
+                 F.lit(None).cast("string").alias("condition_on_return"))))
+    loans.write.mode("overwrite").parquet(f"{out}/allocations")
+    eq.drop("status").join(items.select("equipment_id", "status"), "equipment_id") \
+        .write.mode("overwrite").parquet(f"{out}/equipment_snapshot")
+    commit(spark, state, api, {"equipment": spark.read.parquet(f"{out}/equipment_snapshot"),
+                              "allocations": spark.read.parquet(f"{out}/allocations")})
     return spark.read.parquet(f"{out}/equipment")
 
 

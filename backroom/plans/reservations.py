@@ -36,14 +36,18 @@ def _reservation_id_base(spark, base) -> int:
     return EQ.new_id_base(_t(spark, base, "reservations").select("reservation_id"), targets)
 
 
-def _replay(spark, base, out, with_bookings, with_amends):
+def _replay(spark, base, out, with_bookings, with_amends, state=None):
+    from backroom.operators.resume import commit, resume_inputs
     api, rooms, res = _t(spark, base, "api_requests"), _t(spark, base, "rooms"), _t(spark, base, "reservations")
+    api, snaps = resume_inputs(spark, state, api, {"reservations": res})
+    res = snaps["reservations"]
     bookings = RS.booking_requests(api) if with_bookings else None
     amends = RS.amend_requests(api) if with_amends else None
-    book_out, amend_out, state = RS.replay_room_requests(rooms, res, bookings, amends,
-                                                         _reservation_id_base(spark, base), out)
-    RS.apply_state(res, state).write.mode("overwrite").parquet(f"{out}/reservations")
-    return book_out, amend_out, state
+    book_out, amend_out, replayed = RS.replay_room_requests(rooms, res, bookings, amends,
+                                                            _reservation_id_base(spark, base), out)
+    RS.apply_state(res, replayed).write.mode("overwrite").parquet(f"{out}/reservations")
+    commit(spark, state, api, {"reservations": spark.read.parquet(f"{out}/reservations")})
+    return book_out, amend_out, replayed
 
 
 def book_rooms(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -73,11 +77,13 @@ def amend_reservations(spark: SparkSession, base: str, out: str | None = None) -
     return result
 
 
-def apply_room_requests(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def apply_room_requests(spark: SparkSession, base: str, out: str | None = None,
+                        state: str | None = None) -> DataFrame:
     """Every booking, update and cancellation replayed together; returns the
-    final reservations table."""
+    final reservations table. With ``state``, a rerun resumes after the
+    last request a previous run applied (see ``operators.resume``)."""
     out = _out(spark, out, "room-replay")
-    book_out, amend_out, _ = _replay(spark, base, out, True, True)
+    book_out, amend_out, _ = _replay(spark, base, out, True, True, state)
     rejected = (book_out.filter(F.col("reject_reason").isNotNull()).select("request_seq", "reject_reason")
                 .unionByName(amend_out.filter(F.col("reject_reason").isNotNull())
                              .select("request_seq", "reject_reason")))

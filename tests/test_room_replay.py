@@ -46,3 +46,23 @@ def test_full_room_replay_matches_sequential_model(spark, base, odd, which):
                      if r.reservation_id not in existing)
     assert got_existing == existing
     assert got_new == new
+
+
+def test_resumed_room_replay_equals_single_run(spark, base, tmp_out):
+    import os
+    from pyspark.sql import functions as F
+    from backroom.sources.readers import read_table
+
+    def final(rows):
+        return sorted((r.room_id, r.status, r.start_time, r.end_time) for r in rows)
+
+    whole = final(P.apply_room_requests(spark, base).collect())
+    half = os.path.join(tmp_out, "half")
+    for name in ("rooms", "reservations", "employees"):
+        read_table(spark, base, name).write.parquet(f"{half}/{name}.parquet")
+    api = read_table(spark, base, "api_requests")
+    mid = api.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY request_seq)")).first()[0]
+    api.filter(F.col("request_seq") <= mid).write.parquet(f"{half}/api_requests.parquet")
+    state = os.path.join(tmp_out, "state")
+    P.apply_room_requests(spark, half, state=state).collect()
+    assert final(P.apply_room_requests(spark, base, state=state).collect()) == whole
