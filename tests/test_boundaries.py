@@ -4,7 +4,6 @@ import datetime as dt
 import json
 import os
 
-import pytest
 
 from backroom.plans import equipment as EQP
 from backroom.plans import reservations as RSP
