@@ -17,7 +17,7 @@ from backroom.operators import accounts as AC
 from backroom.operators import equipment as EQ
 from backroom.operators import requests as Q
 from backroom.operators.relational import lookup_by_key
-from backroom.session import job_dir
+from backroom.session import job_dir, new_dir
 from backroom.sources.readers import read_table
 
 DEFAULT_AS_OF = dt.datetime(2024, 3, 15, 9, 0, 0, tzinfo=dt.timezone.utc)
@@ -28,7 +28,7 @@ def _t(spark, base, name):
 
 
 def _out(spark, out, name):
-    return (out or job_dir(spark, name)).rstrip("/")
+    return new_dir(spark, out, name)
 
 
 def _ts(as_of) -> F.Column:
@@ -53,20 +53,20 @@ def allocate_equipment(spark: SparkSession, base: str, out: str | None = None) -
     id_base = _loan_id_base(spark, base)
     result = outcome.withColumn("allocation_id", F.when(F.col("reject_reason").isNull(),
                                                         F.lit(id_base) + F.col("request_seq")).cast("bigint"))
-    result.write.mode("overwrite").parquet(f"{out}/outcome")
+    result.write.parquet(f"{out}/outcome")
     result = spark.read.parquet(f"{out}/outcome")
     accepted = result.filter(F.col("reject_reason").isNull())
     new_loans = accepted.select("allocation_id", "equipment_id", "employee_id",
                                 F.col("received_at").alias("allocated_at"), "expected_return_at",
                                 F.lit(None).cast("timestamp").alias("returned_at"),
                                 F.lit(None).cast("string").alias("condition_on_return"))
-    _t(spark, base, "allocations").unionByName(new_loans).write.mode("overwrite").parquet(f"{out}/allocations")
+    _t(spark, base, "allocations").unionByName(new_loans).write.parquet(f"{out}/allocations")
     eq.drop("status").join(state.select("equipment_id", "status"), "equipment_id") \
-        .write.mode("overwrite").parquet(f"{out}/equipment")
-    result.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/rejected")
+        .write.parquet(f"{out}/equipment")
+    result.filter(F.col("reject_reason").isNotNull()).write.parquet(f"{out}/rejected")
     from backroom.operators.events import allocation_events
     allocation_events(new_loans, emp, eq, _t(spark, base, "equipment_types"), kinds=("created",)) \
-        .write.mode("overwrite").parquet(f"{out}/events")
+        .write.parquet(f"{out}/events")
     return result.select("request_seq", "equipment_id", "employee_id", "reject_reason", "allocation_id")
 
 
@@ -75,7 +75,7 @@ def return_equipment(spark: SparkSession, base: str, out: str | None = None) ->
     out = _out(spark, out, "return")
     api, alloc, eq = _t(spark, base, "api_requests"), _t(spark, base, "allocations"), _t(spark, base, "equipment")
     rets = EQ.return_requests(api, alloc)
-    rets.write.mode("overwrite").parquet(f"{out}/outcome")
+    rets.write.parquet(f"{out}/outcome")
     rets = spark.read.parquet(f"{out}/outcome")
     acc = rets.filter(F.col("reject_reason").isNull())
     closed = alloc.join(acc.select("allocation_id", F.col("received_at").alias("_ret"), F.col("condition").alias("_c")),
@@ -83,10 +83,10 @@ def return_equipment(spark: SparkSession, base: str, out: str | None = None) ->
     closed.select("allocation_id", "equipment_id", "employee_id", "allocated_at", "expected_return_at",
                   F.coalesce("_ret", "returned_at").alias("returned_at"),
                   F.coalesce("_c", "condition_on_return").alias("condition_on_return")) \
-        .write.mode("overwrite").parquet(f"{out}/allocations")
+        .write.parquet(f"{out}/allocations")
     _, state = EQ.replay(eq, returns=rets)
     eq.drop("status").join(state.select("equipment_id", "status"), "equipment_id") \
-        .write.mode("overwrite").parquet(f"{out}/equipment")
+        .write.parquet(f"{out}/equipment")
     return rets.select("request_seq", "allocation_id", "condition", "reject_reason", "equipment_status")
 
 
@@ -94,11 +94,11 @@ def update_equipment_status(spark: SparkSession, base: str, out: str | None = No
     out = _out(spark, out, "equipment-status")
     api, eq = _t(spark, base, "api_requests"), _t(spark, base, "equipment")
     st = EQ.status_requests(api, eq)
-    st.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/rejected")
+    st.filter(F.col("reject_reason").isNotNull()).write.parquet(f"{out}/rejected")
     _, state = EQ.replay(eq, statuses=st)
     snap = eq.select("equipment_id", "serial_number", "type_id").join(state, "equipment_id") \
         .select("equipment_id", "serial_number", "type_id", "status", "changed")
-    snap.write.mode("overwrite").parquet(f"{out}/equipment")
+    snap.write.parquet(f"{out}/equipment")
     return spark.read.parquet(f"{out}/equipment")
 
 
@@ -123,7 +123,7 @@ def apply_equipment_requests(spark: SparkSession, base: str, out: str | None = N
     rejected = (outcome.filter(F.col("reject_reason").isNotNull()).select("request_seq", "reject_reason")
                 .unionByName(rets.filter(F.col("reject_reason").isNotNull()).select("request_seq", "reject_reason"))
                 .unionByName(sts.filter(F.col("reject_reason").isNotNull()).select("request_seq", "reject_reason")))
-    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    rejected.write.parquet(f"{out}/rejected")
     still_open = (alloc.join(rets.filter(F.col("reject_reason").isNull()).select("allocation_id", F.lit(True).alias("_r")),
                              "allocation_id", "left")
                   .filter(F.col("returned_at").isNull() & F.col("_r").isNull())
@@ -131,7 +131,7 @@ def apply_equipment_requests(spark: SparkSession, base: str, out: str | None = N
     final = (items.join(still_open, "equipment_id", "left")
              .select("equipment_id", "status",
                      (F.coalesce(F.col("_open"), F.lit(0)) + F.col("allocated")).cast("bigint").alias("open_loans")))
-    final.write.mode("overwrite").parquet(f"{out}/equipment")
+    final.write.parquet(f"{out}/equipment")
     # New snapshots: equipment with its new status; loans closed by accepted
     # returns and opened by accepted allocations.
     acc_ret = rets.filter(F.col("reject_reason").isNull()).select(
@@ -144,9 +144,9 @@ def apply_equipment_requests(spark: SparkSession, base: str, out: str | None = N
                  "allocation_id", "equipment_id", "employee_id", F.col("received_at").alias("allocated_at"),
                  "expected_return_at", F.lit(None).cast("timestamp").alias("returned_at"),
                  F.lit(None).cast("string").alias("condition_on_return"))))
-    loans.write.mode("overwrite").parquet(f"{out}/allocations")
+    loans.write.parquet(f"{out}/allocations")
     eq.drop("status").join(items.select("equipment_id", "status"), "equipment_id") \
-        .write.mode("overwrite").parquet(f"{out}/equipment_snapshot")
+        .write.parquet(f"{out}/equipment_snapshot")
     commit(spark, state, api, {"equipment": spark.read.parquet(f"{out}/equipment_snapshot"),
                               "allocations": spark.read.parquet(f"{out}/allocations")})
     return spark.read.parquet(f"{out}/equipment")
@@ -199,8 +199,8 @@ def overdue_reminders(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, log_p
     out = _out(spark, out, "overdue-reminders")
     log = spark.read.schema(LOG_SCHEMA).parquet(log_path) if log_path else spark.createDataFrame([], LOG_SCHEMA)
     reminders, new_log = overdue_reminders_step(_t(spark, base, "allocations"), log, as_of)
-    reminders.write.mode("overwrite").parquet(f"{out}/reminders")
-    new_log.write.mode("overwrite").parquet(f"{out}/log")
+    reminders.write.parquet(f"{out}/reminders")
+    new_log.write.parquet(f"{out}/log")
     return spark.read.parquet(f"{out}/reminders")
 
 
@@ -228,10 +228,10 @@ def delete_untyped_equipment(spark: SparkSession, base: str, out: str | None = N
     res = cand.join(refs, "equipment_id", "left").select(
         "equipment_id", F.col("_ref").isNull().alias("deleted"),
         F.when(F.col("_ref").isNotNull(), F.lit("Referenced")).alias("reason"))
-    res.write.mode("overwrite").parquet(f"{out}/outcome")
+    res.write.parquet(f"{out}/outcome")
     res = spark.read.parquet(f"{out}/outcome")
     eq.join(res.filter("deleted").select("equipment_id"), "equipment_id", "left_anti") \
-        .write.mode("overwrite").parquet(f"{out}/equipment")
+        .write.parquet(f"{out}/equipment")
     return res
 
 
@@ -252,10 +252,10 @@ def register_employees(spark: SparkSession, base: str, out: str | None = None) -
     emp = _t(spark, base, "employees")
     id_base = EQ.new_id_base(emp.select("employee_id"))
     res = AC.register_employees(_t(spark, base, "api_requests"), id_base)
-    res.write.mode("overwrite").parquet(f"{out}/outcome")
+    res.write.parquet(f"{out}/outcome")
     res = spark.read.parquet(f"{out}/outcome")
     emp.unionByName(res.filter(F.col("reject_reason").isNull()).select("employee_id", "name", "department", "email")) \
-        .write.mode("overwrite").parquet(f"{out}/employees")
+        .write.parquet(f"{out}/employees")
     return res
 
 
@@ -265,28 +265,29 @@ def validate_api_requests(spark: SparkSession, base: str, out: str | None = None
     out = _out(spark, out, "requests")
     api = _t(spark, base, "api_requests")
     res = Q.validate_requests(api)
-    res.write.mode("overwrite").parquet(f"{out}/verdicts")
+    res.write.parquet(f"{out}/verdicts")
     res = spark.read.parquet(f"{out}/verdicts")
     bad = api.join(res.filter(F.col("reject_reason").isNotNull()), "request_seq")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    bad.write.parquet(f"{out}/quarantine")
     good = Q.routed(api).join(res.filter(F.col("reject_reason").isNull()).select("request_seq"), "request_seq")
     for route, fields in Q.REQUIRED_FIELDS.items():
         cols = [Q.typed_field(F.col("v"), n, k).alias(n) for n, k in fields]
         good.filter(F.col("route") == route).select("request_seq", "received_at", "target_id", *cols) \
-            .write.mode("overwrite").parquet(f"{out}/valid/{route}")
+            .write.parquet(f"{out}/valid/{route}")
     return res
 
 
 def run_overdue_reminders(spark: SparkSession, base: str, out: str, interval: str = "5 minutes"):
     """Reminds overdue loans every ``interval``; each run reads the newest
     reminder log, writes its reminders and the next log version."""
+    from backroom.streaming.jobs import write_batch
     from backroom.streaming.timers import latest_version, run_every
 
     def rule(as_of, batch_id):
         prev = latest_version(spark, f"{out}/log", batch_id)
         log = (spark.read.schema(LOG_SCHEMA).parquet(prev) if prev else spark.createDataFrame([], LOG_SCHEMA))
         reminders, new_log = overdue_reminders_step(_t(spark, base, "allocations"), log, as_of)
-        reminders.write.mode("overwrite").parquet(f"{out}/reminders/batch={batch_id}")
-        new_log.write.mode("overwrite").parquet(f"{out}/log/batch={batch_id}")
+        write_batch(reminders, f"{out}/reminders", batch_id)
+        write_batch(new_log, f"{out}/log", batch_id)
 
     return run_every(spark, interval, f"{out}/checkpoint", f"{out}/state", rule)

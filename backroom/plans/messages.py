@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from backroom.operators import events as EV
 from backroom.operators import messages as M
 from backroom.operators import notifications as N
-from backroom.session import job_dir
+from backroom.session import job_dir, new_dir
 from backroom.sources.readers import read_table
 from backroom.sources.writers import write_topic
 from backroom.streaming import jobs as J
@@ -30,6 +30,12 @@ def _t(spark, base, name):
 
 
 def _out(spark, out, name):
+    return new_dir(spark, out, name)
+
+
+def _state_out(spark, out, name):
+    """Folder of a job that keeps state across runs (checkpoints, cursors):
+    an existing folder is resumed, never cleared."""
     return (out or job_dir(spark, name)).rstrip("/")
 
 
@@ -42,9 +48,9 @@ def decode_user_events(spark: SparkSession, base: str, out: str | None = None) -
     null messages are written aside."""
     out = _out(spark, out, "user-events")
     dec = M.decode_user_events(M.topic_records(_t(spark, base, DUMP), "user-events"))
-    dec.write.mode("overwrite").parquet(f"{out}/decoded")
+    dec.write.parquet(f"{out}/decoded")
     dec = spark.read.parquet(f"{out}/decoded")
-    dec.filter(~F.col("ok")).write.mode("overwrite").parquet(f"{out}/undecodable")
+    dec.filter(~F.col("ok")).write.parquet(f"{out}/undecodable")
     return M.clean_user_events(dec).select("partition", "offset", "userId", "action", "value")
 
 
@@ -54,7 +60,7 @@ def publish_new_orders_avro(spark: SparkSession, base: str, cursor: int | None =
     cursor as bare Avro records and then advances the cursor. Returns the
     published ``order_id, value`` rows."""
     from backroom.streaming.ingest import publish_increment
-    out = _out(spark, out, "orders-publish")
+    out = _state_out(spark, out, "orders-publish")
     published = publish_increment(_t(spark, base, "shop_orders"), f"{out}/cursor", f"{out}/topic",
                                   start_cursor=cursor or 0, fmt=fmt, options=options)
     return published
@@ -67,9 +73,9 @@ def decode_people_json(spark: SparkSession, base: str) -> DataFrame:
 def decode_notification_events(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     out = _out(spark, out, "notification-check")
     checked = N.validate(M.topic_records(_t(spark, base, DUMP), "notifications")).drop("v")
-    checked.write.mode("overwrite").parquet(f"{out}/checked")
+    checked.write.parquet(f"{out}/checked")
     checked = spark.read.parquet(f"{out}/checked")
-    checked.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
+    checked.filter(F.col("reject_reason").isNotNull()).write.parquet(f"{out}/quarantine")
     return checked
 
 
@@ -80,24 +86,24 @@ def route_notifications(spark: SparkSession, base: str) -> DataFrame:
 
 def running_action_counts(spark: SparkSession, base: str, out: str | None = None,
                           available_now: bool = True) -> DataFrame:
-    out = _out(spark, out, "action-counts")
+    out = _state_out(spark, out, "action-counts")
     report = J.running_action_counts(J.clean_event_stream(_stream(spark, base, "user-events")))
     J.await_done(J.run_complete_report(report, f"{out}/result", f"{out}/checkpoint", available_now=available_now))
-    return spark.read.parquet(f"{out}/result")
+    return spark.read.parquet(J.latest_batch(spark, f"{out}/result"))
 
 
 def running_top_users(spark: SparkSession, base: str, k: int = 5, out: str | None = None,
                       available_now: bool = True) -> DataFrame:
-    out = _out(spark, out, "top-users")
+    out = _state_out(spark, out, "top-users")
     totals = J.user_totals(J.clean_event_stream(_stream(spark, base, "user-events")))
     J.await_done(J.run_complete_report(totals, f"{out}/result", f"{out}/checkpoint",
                                        available_now=available_now, finish=lambda b: J.top_users(b, k)))
-    return J.top_users(spark.read.parquet(f"{out}/result"), k)
+    return J.top_users(spark.read.parquet(J.latest_batch(spark, f"{out}/result")), k)
 
 
 def land_order_messages_json(spark: SparkSession, base: str, out: str | None = None,
                              available_now: bool = True) -> DataFrame:
-    out = _out(spark, out, "orders-landing")
+    out = _state_out(spark, out, "orders-landing")
     J.await_done(J.land_orders_json(_stream(spark, base, "orders-avro"), f"{out}/json", f"{out}/checkpoint",
                                     available_now=available_now))
     schema = ("partition int, offset bigint, order_id bigint, customer_id bigint, amount double, "
@@ -110,10 +116,10 @@ OUTBOX_SCHEMA = "partition int, offset bigint, audience string, recipient string
 
 def notification_outbox(spark: SparkSession, base: str, out: str | None = None,
                         available_now: bool = True) -> DataFrame:
-    out = _out(spark, out, "outbox")
+    out = _state_out(spark, out, "outbox")
     J.await_done(J.notification_outbox(_stream(spark, base, "notifications"), f"{out}/outbox",
                                        f"{out}/quarantine", f"{out}/checkpoint", available_now=available_now))
-    return spark.read.schema(OUTBOX_SCHEMA).parquet(f"{out}/outbox").select(
+    return spark.read.schema(OUTBOX_SCHEMA).option("basePath", f"{out}/outbox").parquet(f"{out}/outbox").select(
         "partition", "offset", "audience", "recipient", "subject", "body")
 
 
@@ -153,7 +159,7 @@ def encode_reservation_messages(spark: SparkSession, base: str, out: str | None
     events = EV.reservation_events(_t(spark, base, "reservations"), _t(spark, base, "employees"),
                                    _t(spark, base, "rooms"))
     msgs = N.event_messages(events, room_service_mail=room_service_mail, admin_mail=admin_mail)
-    msgs.write.mode("overwrite").parquet(f"{out}/messages")
+    msgs.write.parquet(f"{out}/messages")
     msgs = spark.read.parquet(f"{out}/messages")
     write_topic(msgs.select("key", "value", "topic"), None, options, fmt=fmt, path=f"{out}/topic")
     return msgs

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backroom.operators import reports as R
-from backroom.session import job_dir
+from backroom.session import job_dir, new_dir
 from backroom.sources.readers import scan_csv_header, scan_text
 from backroom.sources.writers import (write_csv, write_json, write_multi_format,
                                       write_parquet, write_partitioned)
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
-    return (out or job_dir(spark, name)).rstrip("/")
+    return new_dir(spark, out, name)
 
 
 def sales_per_store(sales: DataFrame, out: str | None = None) -> DataFrame:
@@ -35,7 +35,7 @@ def error_log_report(lines: DataFrame, out: str | None = None) -> DataFrame:
     """
     spark = lines.sparkSession
     out = _out(spark, out, "error-logs")
-    lines.select(F.col(lines.columns[0]).alias("value")).write.mode("overwrite").text(f"{out}/lines")
+    lines.select(F.col(lines.columns[0]).alias("value")).write.text(f"{out}/lines")
     landed = scan_text(spark, f"{out}/lines")
     write_parquet(R.count_error_lines(landed), f"{out}/counts")
     errors = R.filter_log_level(R.parse_logs(landed))

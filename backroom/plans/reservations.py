@@ -15,7 +15,7 @@ from backroom.operators import equipment as EQ
 from backroom.operators import events as EV
 from backroom.operators import requests as Q
 from backroom.operators import reservations as RS
-from backroom.session import job_dir
+from backroom.session import job_dir, new_dir
 from backroom.sources.readers import read_table
 
 REMINDER_AS_OF = dt.datetime(2024, 3, 15, 8, 45, tzinfo=dt.timezone.utc)
@@ -27,7 +27,7 @@ def _t(spark, base, name):
 
 
 def _out(spark, out, name):
-    return (out or job_dir(spark, name)).rstrip("/")
+    return new_dir(spark, out, name)
 
 
 def _reservation_id_base(spark, base) -> int:
@@ -45,7 +45,7 @@ def _replay(spark, base, out, with_bookings, with_amends, state=None):
     amends = RS.amend_requests(api) if with_amends else None
     book_out, amend_out, replayed = RS.replay_room_requests(rooms, res, bookings, amends,
                                                             _reservation_id_base(spark, base), out)
-    RS.apply_state(res, replayed).write.mode("overwrite").parquet(f"{out}/reservations")
+    RS.apply_state(res, replayed).write.parquet(f"{out}/reservations")
     commit(spark, state, api, {"reservations": spark.read.parquet(f"{out}/reservations")})
     return book_out, amend_out, replayed
 
@@ -56,13 +56,13 @@ def book_rooms(spark: SparkSession, base: str, out: str | None = None) -> DataFr
     accepted booking; returns one verdict row per request."""
     out = _out(spark, out, "book-rooms")
     book_out, _, _ = _replay(spark, base, out, True, False)
-    book_out.write.mode("overwrite").parquet(f"{out}/outcome")
+    book_out.write.parquet(f"{out}/outcome")
     result = spark.read.parquet(f"{out}/outcome")
-    result.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/rejected")
+    result.filter(F.col("reject_reason").isNotNull()).write.parquet(f"{out}/rejected")
     snap = spark.read.parquet(f"{out}/reservations")
     accepted = snap.join(result.filter(F.col("reject_reason").isNull()).select("reservation_id"), "reservation_id")
     EV.reservation_events(accepted, _t(spark, base, "employees"), _t(spark, base, "rooms")) \
-        .write.mode("overwrite").parquet(f"{out}/events")
+        .write.parquet(f"{out}/events")
     return result
 
 
@@ -71,9 +71,9 @@ def amend_reservations(spark: SparkSession, base: str, out: str | None = None) -
     rejected requests; returns each request's verdict and values after it."""
     out = _out(spark, out, "amend-reservations")
     _, amend_out, _ = _replay(spark, base, out, False, True)
-    amend_out.write.mode("overwrite").parquet(f"{out}/outcome")
+    amend_out.write.parquet(f"{out}/outcome")
     result = spark.read.parquet(f"{out}/outcome")
-    result.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/rejected")
+    result.filter(F.col("reject_reason").isNotNull()).write.parquet(f"{out}/rejected")
     return result
 
 
@@ -87,7 +87,7 @@ def apply_room_requests(spark: SparkSession, base: str, out: str | None = None,
     rejected = (book_out.filter(F.col("reject_reason").isNotNull()).select("request_seq", "reject_reason")
                 .unionByName(amend_out.filter(F.col("reject_reason").isNotNull())
                              .select("request_seq", "reject_reason")))
-    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    rejected.write.parquet(f"{out}/rejected")
     snap = spark.read.parquet(f"{out}/reservations")
     return snap.select("reservation_id", "room_id", "employee_id", "start_time", "end_time", "status",
                        "special_requirements")
@@ -118,7 +118,7 @@ def meeting_reminders(spark: SparkSession, base: str, as_of=REMINDER_AS_OF, out:
     writes a MeetingReminderEvent per row."""
     out = _out(spark, out, "meeting-reminders")
     rows = RS.meeting_reminders(_details(spark, base), F.lit(as_of).cast("timestamp"))
-    rows.withColumn("event", F.lit(EV.MEETING_REMINDER)).write.mode("overwrite").parquet(f"{out}/events")
+    rows.withColumn("event", F.lit(EV.MEETING_REMINDER)).write.parquet(f"{out}/events")
     return spark.read.parquet(f"{out}/events").drop("event")
 
 
@@ -128,13 +128,13 @@ def auto_release_meetings(spark: SparkSession, base: str, as_of=RELEASE_AS_OF, o
     snapshot releases nothing more."""
     out = _out(spark, out, "auto-release")
     released = RS.auto_release(_details(spark, base), F.lit(as_of).cast("timestamp"))
-    released.write.mode("overwrite").parquet(f"{out}/events")
+    released.write.parquet(f"{out}/events")
     released = spark.read.parquet(f"{out}/events")
     res = _t(spark, base, "reservations")
     hit = released.select("reservation_id", F.lit(True).alias("_rel"))
     res.join(hit, "reservation_id", "left").withColumn(
         "status", F.when(F.col("_rel"), F.lit("AUTO_RELEASED")).otherwise(F.col("status"))).drop("_rel") \
-        .write.mode("overwrite").parquet(f"{out}/reservations")
+        .write.parquet(f"{out}/reservations")
     return released
 
 
@@ -147,12 +147,12 @@ def register_meeting_rooms(spark: SparkSession, base: str, out: str | None = Non
     out = _out(spark, out, "rooms")
     rooms = _t(spark, base, "rooms")
     res = AC.register_rooms(_t(spark, base, "api_requests"), rooms, EQ.new_id_base(rooms.select("room_id")))
-    res.write.mode("overwrite").parquet(f"{out}/outcome")
+    res.write.parquet(f"{out}/outcome")
     res = spark.read.parquet(f"{out}/outcome")
     new = res.filter(F.col("reject_reason").isNull()).select(
         "room_id", "room_name", "floor", "capacity", "has_projector", "has_whiteboard",
         F.lit("AVAILABLE").alias("status"))
-    rooms.unionByName(new).write.mode("overwrite").parquet(f"{out}/rooms")
+    rooms.unionByName(new).write.parquet(f"{out}/rooms")
     return res.select("request_seq", "room_name", "reject_reason", "room_id")
 
 
@@ -215,6 +215,7 @@ def run_meeting_reminders(spark: SparkSession, base: str, out: str, interval: st
     """Sends meeting reminders every ``interval``. The reminder window
     includes both ends, so a meeting can match two ticks; a sent-log of
     (reservation, start time) makes each meeting reminded once."""
+    from backroom.streaming.jobs import latest_batch, write_batch
     from backroom.streaming.timers import latest_version, run_every
 
     def rule(as_of, batch_id):
@@ -222,9 +223,8 @@ def run_meeting_reminders(spark: SparkSession, base: str, out: str, interval: st
         sent = spark.read.schema(SENT_SCHEMA).parquet(prev) if prev else spark.createDataFrame([], SENT_SCHEMA)
         due = RS.meeting_reminders(_details(spark, base), F.lit(as_of).cast("timestamp"))
         new = due.join(sent, ["reservationId", "startTime"], "left_anti")
-        new.write.mode("overwrite").parquet(f"{out}/reminders/batch={batch_id}")
-        sent.unionByName(new.select("reservationId", "startTime")).write.mode("overwrite") \
-            .parquet(f"{out}/sent/batch={batch_id}")
+        write_batch(new, f"{out}/reminders", batch_id)
+        write_batch(sent.unionByName(new.select("reservationId", "startTime")), f"{out}/sent", batch_id)
 
     return run_every(spark, interval, f"{out}/checkpoint", f"{out}/state", rule)
 
@@ -232,6 +232,7 @@ def run_meeting_reminders(spark: SparkSession, base: str, out: str, interval: st
 def run_auto_release(spark: SparkSession, base: str, out: str, interval: str = "2 minutes"):
     """Releases unoccupied meetings every ``interval``; each run starts from
     the newest snapshot, so released meetings are not released again."""
+    from backroom.streaming.jobs import latest_batch, write_batch
     from backroom.streaming.timers import latest_version, run_every
 
     def rule(as_of, batch_id):
@@ -239,11 +240,11 @@ def run_auto_release(spark: SparkSession, base: str, out: str, interval: str = "
         res = spark.read.parquet(prev) if prev else _t(spark, base, "reservations")
         details = EV.reservation_details(res, _t(spark, base, "employees"), _t(spark, base, "rooms"))
         released = RS.auto_release(details, F.lit(as_of).cast("timestamp"))
-        released.write.mode("overwrite").parquet(f"{out}/released/batch={batch_id}")
-        done = spark.read.parquet(f"{out}/released/batch={batch_id}").select("reservation_id",
-                                                                               F.lit(True).alias("_rel"))
-        res.join(done, "reservation_id", "left").withColumn(
-            "status", F.when(F.col("_rel"), F.lit("AUTO_RELEASED")).otherwise(F.col("status"))).drop("_rel") \
-            .write.mode("overwrite").parquet(f"{out}/reservations/batch={batch_id}")
+        write_batch(released, f"{out}/released", batch_id)
+        done = spark.read.parquet(latest_batch(spark, f"{out}/released")).select(
+            "reservation_id", F.lit(True).alias("_rel"))
+        write_batch(res.join(done, "reservation_id", "left").withColumn(
+            "status", F.when(F.col("_rel"), F.lit("AUTO_RELEASED")).otherwise(F.col("status"))).drop("_rel"),
+            f"{out}/reservations", batch_id)
 
     return run_every(spark, interval, f"{out}/checkpoint", f"{out}/state", rule)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from backroom.functions import columns as C
 from backroom.operators import relational as REL
 from backroom.operators import retail as R
-from backroom.session import job_dir
+from backroom.session import job_dir, new_dir
 from backroom.sources.readers import read_table, scan_jdbc, scan_wide_column
 from backroom.sources.writers import (write_compacted, write_multi_format,
                                       write_partitioned, write_wide_column)
@@ -41,7 +41,7 @@ def store_denormalized_sales(customers: DataFrame, orders: DataFrame, items: Dat
 def denormalize_retail_sales(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """Wide sales rows from the folder's tables, appended to a Parquet-backed
     wide-column table under ``store``; returns the stored rows."""
-    store = store or job_dir(spark, "retail-sales")
+    store = new_dir(spark, store, "retail-sales")
     store_denormalized_sales(_t(spark, base, "shoppers"), _t(spark, base, "shop_orders"),
                              _t(spark, base, "order_lines"), "retail", store, fmt="parquet")
     return scan_wide_column(spark, "retail", store, fmt="parquet")
@@ -50,7 +50,7 @@ def denormalize_retail_sales(spark: SparkSession, base: str, store: str | None =
 def export_sales_by_customer(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """The five export columns written as Parquet, one folder per customer;
     returns the dataset as read back (partition column recovered)."""
-    out = (out or job_dir(spark, "sales-export")).rstrip("/")
+    out = new_dir(spark, out, "sales-export")
     sales = denormalize_retail_sales(spark, base, f"{out}/wide")
     write_partitioned(R.project_sales(sales), f"{out}/by_customer", "customer_id")
     back = spark.read.parquet(f"{out}/by_customer")
@@ -60,7 +60,7 @@ def export_sales_by_customer(spark: SparkSession, base: str, out: str | None = N
 def product_revenue_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Quantity and revenue per product from the exported sales, highest
     revenue first, written as one ordered JSON lines file."""
-    out = (out or job_dir(spark, "product-revenue")).rstrip("/")
+    out = new_dir(spark, out, "product-revenue")
     exported = export_sales_by_customer(spark, base, f"{out}/export")
     report = R.product_revenue(exported)
     write_compacted(report, f"{out}/report", fmt="json",
@@ -80,7 +80,7 @@ def spend_per_customer(spark: SparkSession, base: str) -> DataFrame:
 
 def customers_per_city(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Shoppers per city, computed once and written as CSV, JSON and Parquet."""
-    out = (out or job_dir(spark, "customers-per-city")).rstrip("/")
+    out = new_dir(spark, out, "customers-per-city")
     result = R.customers_per_city(_t(spark, base, "shoppers"))
     write_multi_format(result, {"csv": f"{out}/csv", "json": f"{out}/json", "parquet": f"{out}/parquet"})
     return spark.read.parquet(f"{out}/parquet")
@@ -90,18 +90,18 @@ def high_value_order_count(spark: SparkSession, base: str, threshold: float = 50
                            out: str | None = None) -> DataFrame:
     """Orders above ``threshold``, counted as a side metric of the pass that
     writes the per-day order totals (no second scan of the orders)."""
-    out = (out or job_dir(spark, "order-totals")).rstrip("/")
+    out = new_dir(spark, out, "order-totals")
     orders = _t(spark, base, "shop_orders")
     obs = Observation("high_value")
     observed = orders.observe(obs, F.count_if(F.col("amount") > F.lit(float(threshold))).alias("n"))
     (observed.groupBy("order_date").agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("orders"))
-     .write.mode("overwrite").parquet(out))
+     .write.parquet(out))
     n = int(obs.get["n"])
     return spark.createDataFrame([(n,)], "high_value_count bigint")
 
 
 def shared_sales_totals(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    out = (out or job_dir(spark, "shared-totals")).rstrip("/")
+    out = new_dir(spark, out, "shared-totals")
     res = R.shared_sales_totals(_t(spark, base, "shop_orders"), _t(spark, base, "order_lines"), out)
     return res.select("dimension", "member", "total")
 

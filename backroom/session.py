@@ -70,6 +70,33 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def new_dir(spark: SparkSession, out: str | None, name: str) -> str:
+    """The output folder of one job run: ``out`` when given, else a fresh
+    folder under the shared folder. A given folder must not exist yet: jobs
+    never overwrite or delete what they did not create in the same run."""
+    if out is None:
+        return job_dir(spark, name)
+    out = out.rstrip("/")
+    if path_exists(spark, out):
+        raise FileExistsError(f"output folder already exists: {out}")
+    return out
+
+
+def committed(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write completed (hold _SUCCESS)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{pattern.rstrip('/')}/_SUCCESS")
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(p) or []
+    return sorted(str(st.getPath().getParent().toString()) for st in found)
+
+
+def attempt_dir(folder: str) -> str:
+    """A new attempt folder inside ``folder``: a retried write goes to its
+    own folder instead of replacing an earlier attempt."""
+    return f"{folder.rstrip('/')}/attempt={uuid.uuid4().hex[:12]}"
+
+
 def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 

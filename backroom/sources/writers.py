@@ -1,8 +1,10 @@
 """Writers: text, CSV, JSON, Parquet, partitioned and compacted layouts,
 relational tables and wide-column tables.
 
-All file writers overwrite their target folder. None of them collects data
-to the driver; each partition is written by the task that holds it.
+File writers refuse an existing target unless the caller passes
+``mode="overwrite"`` (the caller then decides what may be replaced). None
+of them collects data to the driver; each partition is written by the task
+that holds it.
 """
 
 from __future__ import annotations
@@ -25,26 +27,29 @@ def as_text_lines(df: DataFrame, style: str = "plain", sep: str = ",") -> DataFr
     return df.select(body.alias("value"))
 
 
-def write_text(df: DataFrame, path: str, style: str = "plain") -> None:
-    as_text_lines(df, style).write.mode("overwrite").text(path)
+ERROR_IF_EXISTS = "errorifexists"
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
-    df.write.mode("overwrite").option("header", header).csv(path)
+def write_text(df: DataFrame, path: str, style: str = "plain", mode: str = ERROR_IF_EXISTS) -> None:
+    as_text_lines(df, style).write.mode(mode).text(path)
 
 
-def write_json(df: DataFrame, path: str, timestamp_format: str | None = None) -> None:
-    w = df.write.mode("overwrite")
+def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = ERROR_IF_EXISTS) -> None:
+    df.write.mode(mode).option("header", header).csv(path)
+
+
+def write_json(df: DataFrame, path: str, timestamp_format: str | None = None, mode: str = ERROR_IF_EXISTS) -> None:
+    w = df.write.mode(mode)
     if timestamp_format:
         w = w.option("timestampFormat", timestamp_format)
     w.json(path)
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def write_parquet(df: DataFrame, path: str, mode: str = ERROR_IF_EXISTS) -> None:
+    df.write.mode(mode).parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: list[str] | str) -> None:
+def write_partitioned(df: DataFrame, path: str, by: list[str] | str, mode: str = ERROR_IF_EXISTS) -> None:
     """One directory per value of ``by``.
 
     Rows are rebalanced on ``by`` first, so a value's rows are written by few
@@ -54,10 +59,10 @@ def write_partitioned(df: DataFrame, path: str, by: list[str] | str) -> None:
     per value; prefer a coarser key for very large tables.
     """
     by = [by] if isinstance(by, str) else list(by)
-    df.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by).parquet(path)
+    df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path)
 
 
-def write_multi_format(df: DataFrame, paths: dict[str, str]) -> None:
+def write_multi_format(df: DataFrame, paths: dict[str, str], mode: str = ERROR_IF_EXISTS) -> None:
     """One result written as several formats, computed once.
 
     ``paths`` maps a format (csv, json, parquet) to its folder. The input is
@@ -67,11 +72,11 @@ def write_multi_format(df: DataFrame, paths: dict[str, str]) -> None:
     try:
         for fmt, path in paths.items():
             if fmt == "csv":
-                write_csv(cached, path, header=True)
+                write_csv(cached, path, header=True, mode=mode)
             elif fmt == "json":
-                write_json(cached, path)
+                write_json(cached, path, mode=mode)
             elif fmt == "parquet":
-                write_parquet(cached, path)
+                write_parquet(cached, path, mode=mode)
             else:
                 raise ValueError(f"unknown format {fmt!r}")
     finally:
@@ -79,7 +84,7 @@ def write_multi_format(df: DataFrame, paths: dict[str, str]) -> None:
 
 
 def write_compacted(df: DataFrame, path: str, fmt: str = "json", n_files: int = 1,
-                    order_by: list | None = None) -> None:
+                    order_by: list | None = None, mode: str = ERROR_IF_EXISTS) -> None:
     """Writes at most ``n_files`` files.
 
     With ``order_by`` the rows are range-sorted in parallel first and then
@@ -91,7 +96,7 @@ def write_compacted(df: DataFrame, path: str, fmt: str = "json", n_files: int =
         out = out.orderBy(*order_by).coalesce(1)
     else:
         out = out.coalesce(n_files)
-    out.write.mode("overwrite").format(fmt).save(path)
+    out.write.mode(mode).format(fmt).save(path)
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, options: dict | None = None,

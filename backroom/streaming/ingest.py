@@ -3,9 +3,8 @@
 One poll reads the cursor, fixes the upper bound as the largest id present
 at read time, writes the rows in ``(cursor, high]`` to the topic and only
 then stores ``high`` as the new cursor. A stop between the two writes
-replays the same range on restart (at-least-once); the topic folder for a
-range is keyed by its bounds, so on a file sink the replay overwrites
-rather than repeats. The range filter is pushed down to the table scan.
+replays the same range on restart (at-least-once); on a file sink the range
+folder is keyed by its bounds and a completed range is not written again. The range filter is pushed down to the table scan.
 Run continuously with ``run_polling``.
 """
 
@@ -14,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backroom.session import path_exists
+from backroom.session import attempt_dir, committed
 from backroom.streaming import codecs
 from backroom.streaming.topics import rate_source, start
 
@@ -22,10 +21,12 @@ CURSOR_SCHEMA = "cursor bigint"
 
 
 def read_cursor(spark, path: str, default: int = 0) -> int:
-    """The persisted cursor, or ``default`` before the first completed run."""
-    if not path_exists(spark, f"{path}/_SUCCESS"):
+    """The persisted cursor (the largest committed one), or ``default``
+    before the first completed run."""
+    done = committed(spark, f"{path}/attempt=*")
+    if not done:
         return default
-    row = spark.read.schema(CURSOR_SCHEMA).parquet(path).agg(F.max("cursor")).first()
+    row = spark.read.schema(CURSOR_SCHEMA).parquet(*done).agg(F.max("cursor")).first()
     return default if row is None or row[0] is None else int(row[0])
 
 
@@ -49,10 +50,18 @@ def publish_increment(orders: DataFrame, cursor_path: str, topic_path: str, star
     if high is None:
         return spark.createDataFrame([], "order_id bigint, value binary")
     batch = encode_orders(orders.filter((F.col(key) > F.lit(low)) & (F.col(key) <= F.lit(int(high)))))
-    batch_dir = f"{topic_path}/range={low}-{high}"
-    batch.write.mode("overwrite").parquet(f"{batch_dir}/staged")
+    range_dir = f"{topic_path}/range={low}-{high}"
+    done = committed(spark, f"{range_dir}/attempt=*/staged")
+    if done:
+        # An earlier run published this range but stopped before moving the
+        # cursor: move it now without publishing again.
+        staged = spark.read.parquet(done[0])
+        spark.createDataFrame([(int(high),)], CURSOR_SCHEMA).write.parquet(attempt_dir(cursor_path))
+        return staged.filter(F.col("encodable")).select("order_id", "value")
+    batch_dir = attempt_dir(range_dir)
+    batch.write.parquet(f"{batch_dir}/staged")
     staged = spark.read.parquet(f"{batch_dir}/staged")
-    staged.filter(~F.col("encodable")).drop("value").write.mode("overwrite").parquet(f"{batch_dir}/set_aside")
+    staged.filter(~F.col("encodable")).drop("value").write.parquet(f"{batch_dir}/set_aside")
     msgs = staged.filter(F.col("encodable")).select(F.lit(None).cast("binary").alias("key"), "value",
                                                     F.lit(topic).alias("topic"), "order_id")
     if fmt == "kafka":
@@ -61,8 +70,8 @@ def publish_increment(orders: DataFrame, cursor_path: str, topic_path: str, star
             w = w.option(k, v)
         w.save()
     else:
-        msgs.write.mode("overwrite").parquet(f"{batch_dir}/messages")
-    spark.createDataFrame([(int(high),)], CURSOR_SCHEMA).write.mode("overwrite").parquet(cursor_path)
+        msgs.write.parquet(f"{batch_dir}/messages")
+    spark.createDataFrame([(int(high),)], CURSOR_SCHEMA).write.parquet(attempt_dir(cursor_path))
     return staged.filter(F.col("encodable")).select("order_id", "value")
 
 

@@ -1,11 +1,11 @@
 """Time-driven rules run continuously.
 
 A rate stream ticks at the rule's interval and each micro-batch runs the
-rule once with ``as_of`` set to the tick's time. The instant is written
+rule once with ``as_of`` set to the tick's time. The instant is recorded
 under ``state/as_of/batch=<id>`` before the rule runs, so if the job stops
 and the batch is replayed from the checkpoint, the replay uses the same
-instant and overwrites the same ``batch=<id>`` outputs: nothing is lost
-and nothing is sent twice.
+instant; outputs are written once per batch (see ``jobs.write_batch``), so
+nothing is lost and nothing is sent twice.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
-from backroom.session import path_exists
+from backroom.session import attempt_dir, committed
 from backroom.streaming.topics import rate_source
 
 AS_OF_SCHEMA = "as_of timestamp"
@@ -22,21 +22,23 @@ AS_OF_SCHEMA = "as_of timestamp"
 
 def batch_instant(spark: SparkSession, state: str, batch_id: int) -> dt.datetime:
     path = f"{state}/as_of/batch={batch_id}"
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        row = spark.read.schema(AS_OF_SCHEMA).parquet(path).first()
+    done = committed(spark, f"{path}/attempt=*")
+    if done:
+        row = spark.read.schema(AS_OF_SCHEMA).parquet(done[0]).first()
         return row.as_of.replace(tzinfo=dt.timezone.utc)
     now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    spark.createDataFrame([(now,)], AS_OF_SCHEMA).write.mode("overwrite").parquet(path)
+    spark.createDataFrame([(now,)], AS_OF_SCHEMA).write.parquet(attempt_dir(path))
     return now
 
 
 def latest_version(spark: SparkSession, folder: str, before: int):
-    """Path of the newest completed ``batch=<id>`` output with id < ``before``,
-    or None when there is none yet."""
-    for b in range(before - 1, -1, -1):
-        if path_exists(spark, f"{folder}/batch={b}/_SUCCESS"):
-            return f"{folder}/batch={b}"
-    return None
+    """The newest completed ``batch=<id>`` output with id < ``before``, or
+    None when there is none yet."""
+    done = [p for p in committed(spark, f"{folder}/batch=*/attempt=*")
+            if int(p.split("batch=")[1].split("/")[0]) < before]
+    if not done:
+        return None
+    return max(done, key=lambda p: int(p.split("batch=")[1].split("/")[0]))
 
 
 def run_every(spark: SparkSession, interval: str, checkpoint: str, state: str, rule):
