@@ -46,6 +46,23 @@ def filter_contains(lines: DataFrame, needle: str, col: str = "value") -> DataFr
     return lines.filter(F.col(col).contains(needle))
 
 
+def count_matching(df: DataFrame, predicate) -> DataFrame:
+    """One row with the number of rows satisfying ``predicate``."""
+    return df.agg(F.count_if(predicate).alias("count"))
+
+
+def join_customer_transactions(txns: DataFrame, customers: DataFrame) -> DataFrame:
+    """Transactions with their customer's columns (inner join on customerId)."""
+    return txns.join(customers, "customerId", "inner")
+
+
+def spend_per_customer(txns: DataFrame, customers: DataFrame) -> DataFrame:
+    """``totalSpent`` per customer with transactions: summed per customer
+    first, then joined to one customer row per key."""
+    totals = txns.groupBy("customerId").agg(F.sum("amount").alias("totalSpent"))
+    return totals.join(customers, "customerId", "inner")
+
+
 def count_error_lines(lines: DataFrame, level: str = "ERROR", sep: str = "|",
                       col: str = "value") -> DataFrame:
     """One row: lines containing ``|ERROR|`` and lines whose level field is ERROR.
