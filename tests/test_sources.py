@@ -39,3 +39,18 @@ def test_compacted_sorted_json_is_one_ordered_file(spark, tmp_out):
     with open(os.path.join(out, files[0]), encoding="utf-8") as fh:
         keys = [(d["k"], d["id"]) for d in map(json.loads, fh)]
     assert keys == sorted(keys) and len(keys) == 1000
+
+
+def test_partitioned_write_splits_hot_values_and_keeps_rows(spark, tmp_out):
+    from pyspark.sql import functions as F
+    from backroom.sources.writers import write_partitioned
+    # One made-up key holds most rows; it must be spread over several files.
+    df = spark.range(0, 5000).select(F.when(F.col("id") < 4000, 1).otherwise(F.col("id") % 7 + 2).alias("k"),
+                                     F.col("id"))
+    out = os.path.join(tmp_out, "parts")
+    write_partitioned(df, out, "k", rows_per_file=1000, partitions=8)
+    back = spark.read.parquet(out)
+    assert back.count() == 5000 and back.select("id").distinct().count() == 5000
+    hot_files = [f for f in os.listdir(os.path.join(out, "k=1")) if f.endswith(".parquet")]
+    cold_files = [f for f in os.listdir(os.path.join(out, "k=2")) if f.endswith(".parquet")]
+    assert len(hot_files) >= 3 and len(cold_files) == 1
