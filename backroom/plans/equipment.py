@@ -269,10 +269,20 @@ def validate_api_requests(spark: SparkSession, base: str, out: str | None = None
     res = spark.read.parquet(f"{out}/verdicts")
     bad = api.join(res.filter(F.col("reject_reason").isNotNull()), "request_seq")
     bad.write.parquet(f"{out}/quarantine")
-    good = Q.routed(api).join(res.filter(F.col("reject_reason").isNull()).select("request_seq"), "request_seq")
-    for route, fields in Q.REQUIRED_FIELDS.items():
-        cols = [Q.typed_field(F.col("v"), n, k).alias(n) for n, k in fields]
-        good.filter(F.col("route") == route).select("request_seq", "received_at", "target_id", *cols) \
+    # Parse the valid requests once into one table with every typed field,
+    # partitioned by route; each route's table is then a pruned read of it.
+    good = Q.routed(api).join(res.filter(F.col("reject_reason").isNull()).select("request_seq", "route"),
+                              ["request_seq", "route"])
+    fields = {}
+    for route_fields in Q.REQUIRED_FIELDS.values():
+        for n, k in route_fields:
+            fields.setdefault(n, k)
+    typed = good.select("request_seq", "received_at", "target_id", "route",
+                        *[Q.typed_field(F.col("v"), n, k).alias(n) for n, k in fields.items()])
+    typed.write.partitionBy("route").parquet(f"{out}/valid_all")
+    for route, route_fields in Q.REQUIRED_FIELDS.items():
+        part = spark.read.schema(typed.schema).parquet(f"{out}/valid_all").filter(F.col("route") == route)
+        part.select("request_seq", "received_at", "target_id", *[n for n, _ in route_fields]) \
             .write.parquet(f"{out}/valid/{route}")
     return res
 
