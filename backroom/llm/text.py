@@ -26,8 +26,9 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
 
 
 def filled(texts: pa.Array) -> pa.Array:
-    """Texts as 64-bit-offset strings, null as empty text."""
-    return pc.fill_null(texts.cast(pa.large_string()), "")
+    """Texts as 64-bit-offset strings, null as empty text. They are copied:
+    Arrow's lower-casing misreads a slice that shares its parent's buffers."""
+    return pc.fill_null(texts.cast(pa.large_string()), "").take(pa.array(np.arange(len(texts))))
 
 
 def encode_parts(parts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
