@@ -144,6 +144,21 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall
         "doc_id", "class_id", "copies", "linked_texts", (F.col("linked_rows") + F.col("copies") - 1).alias("links"))
 
 
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one with
+    the smallest id. Rows that share an id stay or go together, apart from
+    exact repeats of a row's text."""
+    folder = job_dir(docs.sparkSession, "near")
+    near_duplicates(docs).select(F.col("doc_id").alias("_id"), "class_id").write.parquet(folder)
+    groups = docs.sparkSession.read.parquet(folder)
+    same = F.col("doc_id").eqNullSafe(F.col("_id"))
+    left = docs.join(groups.where(~F.col("_id").eqNullSafe(F.col("class_id"))).select("_id").distinct(), same, "left_anti")
+    repeated = groups.groupBy("_id").count().where("count > 1").select("_id")
+    if repeated.isEmpty():
+        return left
+    return left.join(repeated, same, "left_anti").union(left.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def compare_blocks(similarity: float):
     """Compares the texts of each (root, i, j) with each other: within the one
     block if i = j, else across the two. A text's row has its links and the

@@ -208,6 +208,13 @@ def classify(docs: DataFrame, labels: DataFrame, host: str = "source", path: str
     return out.withColumn("kept", (F.col("poor") <= limit) & (F.col("toxic") <= limit)).select("doc_id", "host", "path", *LABELS, "kept")
 
 
+def drop_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without those that are poor or toxic; rows that share an id go
+    together if one of them is."""
+    bad = classify(docs, labels).where(~F.col("kept")).select(F.col("doc_id").alias("_bad")).distinct()
+    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("_bad")), "left_anti")
+
+
 def judge_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The chance that each of the ``documents`` is poor or toxic."""
     return classify(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
