@@ -28,7 +28,7 @@ from backroom.session import job_dir
 MAGIC = b"EFID"
 HEADER = struct.Struct("<4sBBxxQQ")  # magic, bytes an id, low bits a boundary, documents, ids
 SAMPLE = 256  # boundaries between two entries of the select index
-WORDS_KEPT = 400_000  # words whose ids a task remembers
+WORDS_KEPT = 300_000  # words after which a task forgets those it hasn't met since the last time
 SLICE_BYTES = 12 << 20
 
 
@@ -102,14 +102,16 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on each core
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(tokenizer), {}
+        self.tokenizer, self.known, self.older = Tokenizer.from_file(tokenizer), {}, {}
 
     def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, ``end_id`` after each, and where each text ends."""
         ends, codes, values = T.words(texts)
         values = values.to_pylist()
         if len(self.known) > WORDS_KEPT:
-            self.known.clear()
+            self.known, self.older = {}, self.known
+        if self.older:
+            self.known.update((w, self.older[w]) for w in values if w in self.older)
         new = [w for w in values if w not in self.known]
         for at in range(0, len(new), 50_000):
             some = new[at:at + 50_000]
