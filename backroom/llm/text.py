@@ -61,3 +61,13 @@ def row_sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Sums of ``values`` over each row's parts (0 for rows without parts)."""
     run = np.concatenate([[0], np.cumsum(values)])
     return run[ends[1:]] - run[ends[:-1]]
+
+
+def spread(ids_of: list[bytes], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The 32-bit ids of all parts in a row, given those of each distinct part,
+    and the number of ids up to each part's end."""
+    size = np.fromiter(map(len, ids_of), np.int64, len(ids_of)) // 4
+    first, ids = np.cumsum(size) - size, np.frombuffer(b"".join(ids_of), "<u4")
+    counts = size[codes]
+    done = np.cumsum(counts)
+    return ids[np.repeat(first[codes] - done + counts, counts) + np.arange(done[-1] if len(done) else 0)], done

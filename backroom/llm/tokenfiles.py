@@ -118,13 +118,8 @@ class WordEncoder:
             coded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
             self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, coded, strict=True))
         of_word = [*map(self.known.__getitem__, values), np.array([end_id], "<u4").tobytes()]
-        size = np.fromiter(map(len, of_word), np.int64, len(of_word)) // 4
-        first, ids = np.cumsum(size) - size, np.frombuffer(b"".join(of_word), "<u4")
-        codes = np.insert(codes, ends[1:], len(values))
-        counts = size[codes]
-        done = np.cumsum(counts)
-        out = ids[np.repeat(first[codes] - done + counts, counts) + np.arange(done[-1] if len(done) else 0)]
-        return out, done[ends[1:] + np.arange(len(texts))]
+        ids, done = T.spread(of_word, np.insert(codes, ends[1:], len(values)))
+        return ids, done[ends[1:] + np.arange(len(texts))]
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> None:
