@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text handled at once; keeps index arrays of a task at a few hundred MB.
-SLICE_BYTES = 24 << 20
+#: Bytes of text handled at once; keeps index arrays of a task at some 100 MB.
+SLICE_BYTES = 12 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -23,6 +23,7 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
         end = max(at + 1, int(np.searchsorted(size, done + most, side="right")))
         yield batch.slice(at, end - at)
         at = end
+        pa.default_memory_pool().release_unused()  # Arrow would hold on to the last run's buffers
 
 
 def filled(texts: pa.Array) -> pa.Array:

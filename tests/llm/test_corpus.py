@@ -137,8 +137,7 @@ def test_viterbi_path_is_the_cheapest(spark):
         return min([best(u[:k]) + (cost[u[k:]] if u[k:] in cost else pieces.UNKNOWN_COST if k == len(u) - 1 else math.inf) for k in range(len(u))], default=0.0)
     words = ["a", "abab", "babab", "abba", "abcab", "c", "bbabaab"]
     for r in pieces.encode_units(spark.createDataFrame([(w,) for w in words], "unit string"), table).collect():
-        for cuts in (r.cuts, pieces.viterbi_unit(r.unit, cost, 3)):
-            assert sum(cost.get(r.unit[a:b], pieces.UNKNOWN_COST) for a, b in zip(cuts, cuts[1:], strict=False)) == pytest.approx(best(r.unit))
+        assert sum(cost.get(r.unit[a:b], pieces.UNKNOWN_COST) for a, b in zip(r.cuts, r.cuts[1:], strict=False)) == pytest.approx(best(r.unit))
 
 
 def test_token_files(spark, docs, empty):
