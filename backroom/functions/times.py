@@ -30,7 +30,7 @@ def parse_iso_local(col: Column | str) -> Column:
 def parse_iso_instant(col: Column | str) -> Column:
     """ISO-8601 text with ``Z`` or an offset to an instant; else null."""
     c = F.col(col) if isinstance(col, str) else col
-    ok = c.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})$")
+    ok = c.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})\z")
     return F.when(ok, c.try_cast("timestamp"))
 
 

@@ -63,13 +63,13 @@ def register_rooms(requests: DataFrame, rooms: DataFrame, id_base: int) -> DataF
     free name is the accepted one, so this is a min per name, not a loop."""
     r = Q.of_route(requests, "room")
     v = F.col("v")
-    floor_ok = Q.is_present_null(v, "floor") | Q.int_field(v, "floor").isNotNull()
-    cap_ok = Q.is_present_null(v, "capacity") | Q.int_field(v, "capacity").isNotNull()
+    floor_ok = Q.is_present_null(v, "floor") | Q.int_field(v, "floor").try_cast("int").isNotNull()
+    cap_ok = Q.is_present_null(v, "capacity") | Q.int_field(v, "capacity").try_cast("int").isNotNull()
     valid = (Q.body_complete("room") & floor_ok & cap_ok & Q.bool_field(v, "hasProjector").isNotNull()
              & Q.bool_field(v, "hasWhiteboard").isNotNull())
     r = r.select("request_seq", Q.text_field(v, "roomName").alias("room_name"),
-                 Q.int_field(v, "floor").cast("int").alias("floor"),
-                 Q.int_field(v, "capacity").cast("int").alias("capacity"),
+                 Q.int_field(v, "floor").try_cast("int").alias("floor"),
+                 Q.int_field(v, "capacity").try_cast("int").alias("capacity"),
                  Q.bool_field(v, "hasProjector").alias("has_projector"),
                  Q.bool_field(v, "hasWhiteboard").alias("has_whiteboard"), valid.alias("_valid"))
     taken = rooms.select(F.lower("room_name").alias("_name")).distinct().withColumn("_taken", F.lit(True))

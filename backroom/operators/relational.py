@@ -25,12 +25,11 @@ def pair_by_length(left: DataFrame, right: DataFrame, col: str) -> DataFrame:
     """Ordered pairs (a, b) with ``length(a) >= length(b)``.
 
     The output itself grows with the product of the sides, so this is only
-    meant for small dimension tables; the smaller side is broadcast and the
-    condition is evaluated by a nested-loop join.
+    meant for small dimension tables; Spark picks the join by their sizes.
     """
     l = left.select(F.col(col).alias("a"), F.length(col).alias("_la"))
     r = right.select(F.col(col).alias("b"), F.length(col).alias("_lb"))
-    return l.join(F.broadcast(r), F.col("_la") >= F.col("_lb"), "inner").select("a", "b")
+    return l.join(r, F.col("_la") >= F.col("_lb"), "inner").select("a", "b")
 
 
 def lookup_by_key(requests: DataFrame, table: DataFrame, req_key: str, key: str,

@@ -35,8 +35,9 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_csv_header(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """CSV with a header line; every column is read as text."""
-    return spark.read.option("header", True).option("sep", sep).csv(path)
+    """CSV with a header line; every column is read as text. An empty field is
+    null, a quoted empty one ("") is empty text."""
+    return spark.read.option("header", True).option("sep", sep).option("nullValue", "\u0000").csv(path)
 
 
 def scan_csv_typed(spark: SparkSession, path: str, schema: StructType,

@@ -35,7 +35,9 @@ def write_text(df: DataFrame, path: str, style: str = "plain", mode: str = ERROR
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = ERROR_IF_EXISTS) -> None:
-    df.write.mode(mode).option("header", header).csv(path)
+    """Text keeps its white space; null is written empty, empty text as ""."""
+    (df.write.mode(mode).option("header", header).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_json(df: DataFrame, path: str, timestamp_format: str | None = None, mode: str = ERROR_IF_EXISTS) -> None:

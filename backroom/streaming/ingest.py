@@ -51,11 +51,11 @@ def publish_increment(orders: DataFrame, cursor_path: str, topic_path: str, star
         return spark.createDataFrame([], "order_id bigint, value binary")
     batch = encode_orders(orders.filter((F.col(key) > F.lit(low)) & (F.col(key) <= F.lit(int(high)))))
     range_dir = f"{topic_path}/range={low}-{high}"
-    done = committed(spark, f"{range_dir}/attempt=*/staged")
+    done = committed(spark, f"{range_dir}/attempt=*/published")
     if done:
         # An earlier run published this range but stopped before moving the
         # cursor: move it now without publishing again.
-        staged = spark.read.parquet(done[0])
+        staged = spark.read.parquet(f"{done[0].rsplit('/', 1)[0]}/staged")
         spark.createDataFrame([(int(high),)], CURSOR_SCHEMA).write.parquet(attempt_dir(cursor_path))
         return staged.filter(F.col("encodable")).select("order_id", "value")
     batch_dir = attempt_dir(range_dir)
@@ -71,6 +71,8 @@ def publish_increment(orders: DataFrame, cursor_path: str, topic_path: str, star
         w.save()
     else:
         msgs.write.parquet(f"{batch_dir}/messages")
+    # Only now is the range published; a stop before this line repeats orders but loses none.
+    spark.createDataFrame([(int(high),)], CURSOR_SCHEMA).write.parquet(f"{batch_dir}/published")
     spark.createDataFrame([(int(high),)], CURSOR_SCHEMA).write.parquet(attempt_dir(cursor_path))
     return staged.filter(F.col("encodable")).select("order_id", "value")
 
