@@ -4,8 +4,8 @@ Vectors get one more component that brings all of them to the same length; the
 largest inner product is then the nearest neighbour, and the triangle
 inequality holds. Rows are dealt evenly over shards, each with a tree (M-tree)
 of bounded size: nodes keep a pivot, the radius that covers all below it and the
-distance to the parent's pivot. Queries stream past each shard's tree and are
-searched best-first; the shards' answers are merged.
+distance to the parent's pivot. Queries stream past each shard's tree in blocks
+and are searched best-first; the shards' answers are merged.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from backroom.session import job_dir
 
 ROWS_PER_SHARD, PAGE, FANOUT = 8_192, 256, 16
+BLOCK = 1_024  # queries that search a tree together
 
 
 @dataclass
@@ -65,39 +66,65 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray) -> tuple[Node, float]:
     return grow(ids, np.column_stack([vectors, np.sqrt(top - squares)])), top
 
 
-def search(tree: Node, top: float, query: np.ndarray, own: int, k: int) -> list[tuple[float, int]]:
-    """The ``k`` largest inner products of ``query`` with the tree's vectors,
-    as (product, -id); equal products go to smaller ids; ``own`` is left out."""
-    wide = np.append(query, 0.0)
-    reach = float(query @ query) + top  # squared distance = reach - 2 * product
+def search(tree: Node, top: float, queries: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` largest inner products of each query with the tree's vectors,
+    and their ids (both one row a query). Equal products go to smaller ids; ids
+    equal to ``own`` are left out; missing places have a product of -infinity.
+
+    Queries go down the tree together. A query first follows its nearest pivots
+    to a leaf; what it left aside on the way waits in order of its lower bound,
+    and is dropped if the query has found ``k`` nearer vectors by then."""
+    wide = np.column_stack([queries, np.zeros(len(queries))])
+    reach = (queries ** 2).sum(1) + top  # squared distance = reach - 2 * product
     slack = 1e-6 * (1 + reach) ** 0.5
-    best: list[tuple[float, int]] = []
-    limit = np.inf  # distance of the k-th best; only what is surely beyond it is skipped
-    start = float(distances(tree.pivot[None], wide)[0])
-    queue = [(start - tree.radius, 0, start, tree)]
-    serial = 0
+    score, ids = np.full((len(queries), k), -np.inf), np.full((len(queries), k), np.iinfo(np.int64).max)
+    limit = np.full(len(queries), np.inf)  # distance of the k-th best; only what is surely beyond it is skipped
+    everyone = np.arange(len(queries))
+    start = distances(wide, tree.pivot)
+    queue, serial = [(False, 0.0, 0, everyone, start, tree)], 0
     while queue:
-        least, _, to_pivot, node = heapq.heappop(queue)
-        if least > limit + slack:
-            break
-        near = np.abs(node.far - to_pivot)  # no computed distance can be less
+        aside, _, _, asked, to_pivot, node = heapq.heappop(queue)
+        open_ = to_pivot - node.radius <= limit[asked]
+        asked, to_pivot = asked[open_], to_pivot[open_]
+        if not len(asked):
+            continue
+        near = np.abs(node.far - to_pivot[:, None])  # no computed distance can be less
         if node.vectors is not None:
-            rows = np.flatnonzero(near <= limit + slack)
-            rows = rows[node.ids[rows] != own]
-            found = node.vectors[rows] @ wide
-            if len(best) == k:
-                hit = found >= best[0][0]
-                rows, found = rows[hit], found[hit]
-            best = heapq.nlargest(k, [*best, *zip(found.tolist(), (-node.ids[rows]).tolist(), strict=True)])[::-1]
-            if len(best) == k:
-                limit = max(reach - 2 * best[0][0], 0.0) ** 0.5
+            rows = np.flatnonzero((near <= limit[asked, None]).any(0))
+            found = wide[asked] @ node.vectors[rows].T
+            found[node.ids[rows] == own[asked, None]] = -np.inf
+            better = (found >= score[asked, -1:]).any(1)
+            asked = asked[better]
+            keep_best(score, ids, asked, found[better], node.ids[rows])
+            limit[asked] = np.sqrt(np.maximum(reach[asked] - 2 * score[asked, -1], 0)) + slack[asked]
         else:
-            for child, bound in zip(node.children, near, strict=True):
-                if bound - child.radius <= limit + slack:
-                    distance = float(distances(child.pivot[None], wide)[0])
-                    serial += 1
-                    heapq.heappush(queue, (distance - child.radius, serial, distance, child))
-    return best[::-1]
+            far = np.full(near.shape, np.inf)
+            for c, child in enumerate(node.children):
+                ask = np.flatnonzero(near[:, c] - child.radius <= limit[asked])
+                far[ask, c] = distances(wide[asked[ask]], child.pivot)
+            first = far.argmin(1)
+            for c, child in enumerate(node.children):
+                for later, some in ((aside, first == c), (True, first != c)):
+                    some = np.flatnonzero(some & (far[:, c] < np.inf))
+                    if len(some):
+                        serial += 1
+                        heapq.heappush(queue, (later, float(far[some, c].min() - child.radius), serial, asked[some], far[some, c], child))
+    return score, ids
+
+
+def keep_best(score: np.ndarray, ids: np.ndarray, asked: np.ndarray, found: np.ndarray, found_ids: np.ndarray) -> None:
+    """Puts ``found`` (a row for each of ``asked``, a column for each id) among
+    the best so far, which stay in order of falling score and rising id."""
+    k = score.shape[1]
+    scores = np.column_stack([score[asked], found])
+    all_ids = np.column_stack([ids[asked], np.broadcast_to(found_ids, found.shape)])
+    row, column = np.nonzero(scores >= np.partition(scores, -k, axis=1)[:, -k, None])
+    value, own = scores[row, column], all_ids[row, column]
+    order = np.lexsort((own, -value, row))
+    row, value, own = row[order], value[order], own[order]
+    place = np.arange(len(row)) - np.searchsorted(row, row)
+    kept = place < k
+    score[asked[row[kept]], place[kept]], ids[asked[row[kept]], place[kept]] = value[kept], own[kept]
 
 
 def as_matrix(rows: list, width: int | None = None) -> np.ndarray:
@@ -131,15 +158,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, tree = None, None
-        for batch in batches:
-            out = []
-            for at, packed, query, vector in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if packed is not None:  # a shard's tree comes before the queries
-                    shard, tree = at, pickle.loads(packed)
-                elif at == shard:
-                    width = len(tree[0].pivot) - 1
-                    out += [(query, -i, int(s)) for s, i in search(*tree, as_matrix([vector], width)[0], query, k)]
-            yield pa.record_batch([pa.array([r[c] for r in out], pa.int64()) for c in range(3)], ["query_id", "vec_id", "score"])
+        for batch in filter(len, batches):
+            at = batch.column("shard").to_numpy()
+            packed, out = batch.column("tree"), []
+            begins = np.flatnonzero(np.diff(at, prepend=at[:1] - 1) | packed.is_valid().to_numpy(zero_copy_only=False))
+            for a, b in zip(begins, [*begins[1:], len(at)], strict=True):  # a shard's tree comes before the queries
+                if packed[a].is_valid:
+                    shard, tree, a = at[a], pickle.loads(packed[a].as_py()), a + 1
+                for some in (batch.slice(i, min(BLOCK, b - i)) for i in range(a, b, BLOCK) if at[a] == shard):
+                    asked = some.column("query").to_numpy()
+                    score, ids = search(*tree, as_matrix(some.column("vector").to_numpy(zero_copy_only=False), len(tree[0].pivot) - 1), asked, k)
+                    real = score > -np.inf
+                    out.append((np.repeat(asked, real.sum(1)), ids[real], score[real].astype(np.int64)))
+            columns = [np.concatenate(c) for c in zip(*out, strict=True)] or [np.empty(0, np.int64)] * 3
+            yield pa.record_batch([*map(pa.array, columns)], ["query_id", "vec_id", "score"])
 
     trees = spark.read.parquet(folder).select("shard", "tree", F.lit(None).cast("long").alias("query"), F.lit(None).cast("array<double>").alias("vector"))
     asked = clean(queries).select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"), F.lit(None).cast("binary").alias("tree"),
