@@ -19,9 +19,6 @@ from backroom.functions.columns import exact_sum
 USD_RATES = {"USD": 1.0, "EUR": 1.08, "INR": 0.012, "JPY": 0.0064, "GBP": 1.25, "AUD": 0.66,
              "CAD": 0.74}
 
-# Largest rate table that is shipped whole to every task.
-MAX_BROADCAST_RATES = 100_000
-
 
 def sales_per_store(sales: DataFrame) -> DataFrame:
     """``totalAmount`` per ``storeId`` (partial sums per task, then one merge)."""
@@ -121,15 +118,11 @@ def convert_currency(txns: DataFrame, rates: DataFrame | dict | None = None,
                      default_rate: float = 0.0) -> DataFrame:
     """Adds ``amount_in_usd = amount x rate``; unknown currencies use ``default_rate``.
 
-    The rate table is joined by broadcast when it is known to be small
-    (a dict given here, or a table whose row count is checked first);
-    otherwise Spark chooses the join strategy.
+    Rates given as a dict are broadcast, as they come from the driver anyway;
+    for a table Spark chooses the join strategy.
     """
-    spark = txns.sparkSession
-    if rates is None or isinstance(rates, dict):
-        table = F.broadcast(rates_table(spark, rates))
-    else:
-        table = F.broadcast(rates) if rates.limit(MAX_BROADCAST_RATES + 1).count() <= MAX_BROADCAST_RATES else rates
+    literal = rates is None or isinstance(rates, dict)
+    table = F.broadcast(rates_table(txns.sparkSession, rates)) if literal else rates
     joined = txns.join(table, "currency", "left")
     return joined.select(*txns.columns,
                          (F.col("amount") * F.coalesce(F.col("rate"), F.lit(float(default_rate))))

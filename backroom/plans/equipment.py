@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from backroom.functions.times import whole_days_between
 from backroom.operators import accounts as AC
 from backroom.operators import equipment as EQ
+from backroom.operators import events as EV
 from backroom.operators import requests as Q
 from backroom.operators.relational import lookup_by_key
 from backroom.session import job_dir, new_dir
@@ -71,7 +72,8 @@ def allocate_equipment(spark: SparkSession, base: str, out: str | None = None) -
 
 
 def return_equipment(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Return requests applied in order; writes new loan and equipment snapshots."""
+    """Return requests applied in order; writes new loan and equipment
+    snapshots and an AllocationReturnedEvent per accepted request."""
     out = _out(spark, out, "return")
     api, alloc, eq = _t(spark, base, "api_requests"), _t(spark, base, "allocations"), _t(spark, base, "equipment")
     rets = EQ.return_requests(api, alloc)
@@ -84,6 +86,9 @@ def return_equipment(spark: SparkSession, base: str, out: str | None = None) ->
                   F.coalesce("_ret", "returned_at").alias("returned_at"),
                   F.coalesce("_c", "condition_on_return").alias("condition_on_return")) \
         .write.parquet(f"{out}/allocations")
+    returned = spark.read.parquet(f"{out}/allocations").join(acc.select("allocation_id").distinct(), "allocation_id", "left_semi")
+    EV.allocation_events(returned, _t(spark, base, "employees"), eq, _t(spark, base, "equipment_types"), kinds=("returned",)) \
+        .write.parquet(f"{out}/events")
     _, state = EQ.replay(eq, returns=rets)
     eq.drop("status").join(state.select("equipment_id", "status"), "equipment_id") \
         .write.parquet(f"{out}/equipment")
@@ -180,7 +185,7 @@ def overdue_reminders_step(allocations: DataFrame, log: DataFrame, as_of=DEFAULT
     last = F.coalesce(F.col("last_reminder_at"), F.col("notified_at"))
     due = F.col("_logged").isNull() | (F.timestamp_diff("SECOND", last, t) >= 86400)
     reminders = j.filter(due).select("allocation_id", "employee_id", "days_overdue",
-                                     F.col("_logged").isNull().alias("first_reminder"))
+                                     F.col("_logged").isNull().alias("first_reminder"), "equipment_id", "expected_return_at")
     sent = reminders.select("allocation_id", "first_reminder")
     new_log = (log.join(sent, "allocation_id", "full_outer")
                .select("allocation_id",
@@ -194,14 +199,29 @@ def overdue_reminders_step(allocations: DataFrame, log: DataFrame, as_of=DEFAULT
 def overdue_reminders(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, log_path: str | None = None,
                       out: str | None = None) -> DataFrame:
     """One reminder run: reads the log at ``log_path`` (empty when absent),
-    writes reminders and the new log under ``out``. Rerunning with the
+    writes reminders, an AllocationOverdueEvent for each and the new log under
+    ``out``. Rerunning with the
     previous run's log reminds nobody at the same instant."""
     out = _out(spark, out, "overdue-reminders")
     log = spark.read.schema(LOG_SCHEMA).parquet(log_path) if log_path else spark.createDataFrame([], LOG_SCHEMA)
     reminders, new_log = overdue_reminders_step(_t(spark, base, "allocations"), log, as_of)
     reminders.write.parquet(f"{out}/reminders")
     new_log.write.parquet(f"{out}/log")
-    return spark.read.parquet(f"{out}/reminders")
+    reminders = spark.read.parquet(f"{out}/reminders")
+    EV.overdue_events(reminders, *(_t(spark, base, t) for t in ("employees", "equipment", "equipment_types"))).write.parquet(f"{out}/events")
+    return reminders.drop("equipment_id", "expected_return_at")
+
+
+def loan_turnaround(spark: SparkSession, base: str) -> DataFrame:
+    """Per equipment type: returned loans, mean hours from allocation to return,
+    and the share of them that came back late. Loans of unknown items or types
+    form a group without a name; loans returned before they began are left out."""
+    types = _t(spark, base, "equipment").join(_t(spark, base, "equipment_types"), "type_id").select("equipment_id", "type_name")
+    done = _t(spark, base, "allocations").filter(F.col("returned_at") >= F.col("allocated_at"))
+    seconds = F.unix_seconds("returned_at") - F.unix_seconds("allocated_at")
+    return done.join(types, "equipment_id", "left").groupBy("type_name").agg(
+        F.count(F.lit(1)).alias("returned_loans"), (F.sum(seconds) / F.count(F.lit(1)) / 3600).alias("mean_hours"),
+        (F.count_if(F.col("returned_at") > F.col("expected_return_at")) / F.count(F.lit(1))).alias("late_share"))
 
 
 def allocation_events(spark: SparkSession, base: str) -> DataFrame:

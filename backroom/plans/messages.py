@@ -71,12 +71,14 @@ def decode_people_json(spark: SparkSession, base: str) -> DataFrame:
 
 
 def decode_notification_events(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Every notification message with the reason for its rejection, if any;
+    rejected messages are also written to a quarantine, with key and value."""
     out = _out(spark, out, "notification-check")
     checked = N.validate(M.topic_records(_t(spark, base, DUMP), "notifications")).drop("v")
     checked.write.parquet(f"{out}/checked")
     checked = spark.read.parquet(f"{out}/checked")
     checked.filter(F.col("reject_reason").isNotNull()).write.parquet(f"{out}/quarantine")
-    return checked
+    return checked.drop("key", "value", "timestamp")
 
 
 def route_notifications(spark: SparkSession, base: str) -> DataFrame:

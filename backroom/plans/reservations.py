@@ -128,14 +128,26 @@ def auto_release_meetings(spark: SparkSession, base: str, as_of=RELEASE_AS_OF, o
     snapshot releases nothing more."""
     out = _out(spark, out, "auto-release")
     released = RS.auto_release(_details(spark, base), F.lit(as_of).cast("timestamp"))
-    released.write.parquet(f"{out}/events")
-    released = spark.read.parquet(f"{out}/events")
+    released.write.parquet(f"{out}/released")
+    released = spark.read.parquet(f"{out}/released")
+    EV.auto_release_events(released).write.parquet(f"{out}/events")
     res = _t(spark, base, "reservations")
     hit = released.select("reservation_id", F.lit(True).alias("_rel"))
     res.join(hit, "reservation_id", "left").withColumn(
         "status", F.when(F.col("_rel"), F.lit("AUTO_RELEASED")).otherwise(F.col("status"))).drop("_rel") \
         .write.parquet(f"{out}/reservations")
-    return released
+    return released.drop("employeeName", "employeeEmail", "start_time")
+
+
+def room_utilization(spark: SparkSession, base: str) -> DataFrame:
+    """Reserved minutes per room, day (UTC) and status. A reservation counts for
+    each day it touches; those that don't end after their start don't count."""
+    r = _t(spark, base, "reservations").filter(F.col("start_time") < F.col("end_time"))
+    last = F.to_date(F.col("end_time") - F.expr("INTERVAL 1 MICROSECOND"))
+    days = r.select("room_id", "status", "start_time", "end_time", F.explode(F.sequence(F.to_date("start_time"), last)).alias("day"))
+    seconds = (F.unix_seconds(F.least("end_time", F.date_add("day", 1).cast("timestamp")))
+               - F.unix_seconds(F.greatest("start_time", F.col("day").cast("timestamp"))))
+    return days.groupBy("room_id", "day", "status").agg((F.sum(seconds) / 60).alias("minutes"))
 
 
 def reservation_events(spark: SparkSession, base: str) -> DataFrame:

@@ -52,8 +52,9 @@ def export_sales_by_customer(spark: SparkSession, base: str, out: str | None = N
     returns the dataset as read back (partition column recovered)."""
     out = new_dir(spark, out, "sales-export")
     sales = denormalize_retail_sales(spark, base, f"{out}/wide")
-    write_partitioned(R.project_sales(sales), f"{out}/by_customer", "customer_id")
-    back = spark.read.parquet(f"{out}/by_customer")
+    sales = R.project_sales(sales)
+    write_partitioned(sales, f"{out}/by_customer", "customer_id")
+    back = spark.read.schema(sales.schema).parquet(f"{out}/by_customer")  # else folder names decide customer_id's type
     return back.select(*R.EXPORT_COLUMNS)
 
 
@@ -62,10 +63,11 @@ def product_revenue_report(spark: SparkSession, base: str, out: str | None = Non
     revenue first, written as one ordered JSON lines file."""
     out = new_dir(spark, out, "product-revenue")
     exported = export_sales_by_customer(spark, base, f"{out}/export")
-    report = R.product_revenue(exported)
-    write_compacted(report, f"{out}/report", fmt="json",
-                    order_by=[F.col("total_revenue").desc_nulls_last(), F.col("product_name").asc_nulls_first()])
-    return report
+    order = [F.col("total_revenue").desc_nulls_last(), F.col("product_name").asc_nulls_first()]
+    R.product_revenue(exported).write.parquet(f"{out}/totals")
+    totals = spark.read.parquet(f"{out}/totals")
+    write_compacted(totals, f"{out}/report", fmt="json", order_by=order)
+    return totals.orderBy(*order)
 
 
 # --- order reports -----------------------------------------------------------

@@ -7,7 +7,6 @@ left on (bad casts use ``try_*`` functions instead of silent nulls).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -99,15 +98,6 @@ def attempt_dir(folder: str) -> str:
     return f"{folder.rstrip('/')}/attempt={uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_parent(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(path.replace("file:", "")) or ".", exist_ok=True)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through the Hadoop FileSystem of the path
     (local, HDFS or an object store alike)."""

@@ -51,39 +51,21 @@ def write_parquet(df: DataFrame, path: str, mode: str = ERROR_IF_EXISTS) -> None
     df.write.mode(mode).parquet(path)
 
 
-# Largest number of hot keys whose salt counts are shipped to every task.
-MAX_BROADCAST_KEYS = 100_000
-
-
 def write_partitioned(df: DataFrame, path: str, by: list[str] | str, mode: str = ERROR_IF_EXISTS,
-                      rows_per_file: int = 1_000_000, partitions: int | None = None) -> None:
+                      partitions: int | None = None) -> None:
     """One directory per value of ``by``.
 
-    Rows are hash-partitioned on ``by`` so each value is written by one task
-    as one file, except values holding more than ``rows_per_file`` rows:
-    those get ``ceil(rows / rows_per_file)`` salt buckets and are written by
-    that many tasks in parallel. Finding them is one partial aggregate; the
-    table of hot values is broadcast only when its row count is within
-    ``MAX_BROADCAST_KEYS``. With a high-cardinality key such as a customer id
-    this still makes one directory per value; prefer a coarser key for very
-    large tables.
+    Rows are dealt to tasks in ranges of ``by`` and a hash of the row, which
+    Spark chooses from a sample so that the tasks get equal shares. A value
+    thus lies in one file, or two at a range's edge, unless it has more rows
+    than a task's share: then several tasks write it. With a high-cardinality
+    key such as a customer id this still makes one directory per value;
+    prefer a coarser key for very large tables.
     """
     by = [by] if isinstance(by, str) else list(by)
-    spark = df.sparkSession
-    n = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
-    hot = (df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
-           .filter(F.col("_rows") > F.lit(int(rows_per_file)))
-           .select(*by, F.ceil(F.col("_rows") / F.lit(float(rows_per_file))).cast("int").alias("_parts")))
-    n_hot = hot.count()
-    if n_hot:
-        side = F.broadcast(hot) if n_hot <= MAX_BROADCAST_KEYS else hot
-        salted = df.join(side, by, "left")
-    else:
-        salted = df.withColumn("_parts", F.lit(None).cast("int"))
-    salt = F.when(F.col("_parts").isNull(), F.lit(0)).otherwise(
-        F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_parts")))
-    out = salted.withColumn("_salt", salt).repartition(n, *[F.col(c) for c in by], F.col("_salt"))
-    out.drop("_parts", "_salt").write.mode(mode).partitionBy(*by).parquet(path)
+    n = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = df.repartitionByRange(n, *by, F.xxhash64(*df.columns))
+    spread.write.mode(mode).partitionBy(*by).parquet(path)
 
 
 def write_multi_format(df: DataFrame, paths: dict[str, str], mode: str = ERROR_IF_EXISTS) -> None:
@@ -111,9 +93,8 @@ def write_compacted(df: DataFrame, path: str, fmt: str = "json", n_files: int =
                     order_by: list | None = None, mode: str = ERROR_IF_EXISTS) -> None:
     """Writes at most ``n_files`` files.
 
-    With ``order_by`` the rows are range-sorted in parallel first and then
-    merged into one ordered file: the sort stays distributed and only the
-    final, already sorted stream passes through one writer.
+    With ``order_by`` one task sorts all rows (spilling to disk) and writes one
+    ordered file, so this is for results that are small, such as reports.
     """
     out = df
     if order_by:

@@ -48,7 +48,7 @@ def test_partitioned_write_splits_hot_values_and_keeps_rows(spark, tmp_out):
     df = spark.range(0, 5000).select(F.when(F.col("id") < 4000, 1).otherwise(F.col("id") % 7 + 2).alias("k"),
                                      F.col("id"))
     out = os.path.join(tmp_out, "parts")
-    write_partitioned(df, out, "k", rows_per_file=1000, partitions=8)
+    write_partitioned(df, out, "k", partitions=8)
     back = spark.read.parquet(out)
     assert back.count() == 5000 and back.select("id").distinct().count() == 5000
     hot_files = [f for f in os.listdir(os.path.join(out, "k=1")) if f.endswith(".parquet")]
