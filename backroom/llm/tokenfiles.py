@@ -11,6 +11,7 @@ hold them and Spark commits them.
 
 from __future__ import annotations
 
+import functools
 import os
 import struct
 import zlib
@@ -28,7 +29,7 @@ from backroom.session import job_dir
 MAGIC = b"EFID"
 HEADER = struct.Struct("<4sBBxxQQ")  # magic, bytes an id, low bits a boundary, documents, ids
 SAMPLE = 256  # boundaries between two entries of the select index
-WORDS_KEPT = 300_000  # words after which a task forgets those it hasn't met since the last time
+WORDS_KEPT = 300_000  # words after which an encoder forgets those it hasn't met since the last time
 SLICE_BYTES = 12 << 20
 
 
@@ -122,6 +123,13 @@ class WordEncoder:
         return ids, done[ends[1:] + np.arange(len(texts))]
 
 
+@functools.cache
+def shared_encoder(tokenizer: str) -> WordEncoder:
+    """One encoder for each Python process; Spark reuses these, so a task knows
+    the words that earlier ones met."""
+    return WordEncoder(tokenizer)
+
+
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> None:
     """Encodes ``docs`` (doc_id, text) and writes segments in ascending doc_id
     order; equal ids go by text, null ids come first, null text is empty.
@@ -129,7 +137,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> N
     n_ids, doc_ids, segment."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, before = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encode, part, before = shared_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             for some in T.slices(batch, "text", SLICE_BYTES):
                 ids, ends = encode(some.column("text"), end_id)
