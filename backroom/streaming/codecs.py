@@ -14,6 +14,7 @@ import sys
 import struct
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -186,6 +187,11 @@ USER_EVENT_TYPE = StructType([StructField("ok", BooleanType()), StructField("use
                               StructField("action", StringType()), StructField("value", DoubleType())])
 
 
+def _doubles(values: list) -> pd.Series:
+    """Doubles in which NaN stays apart from null."""
+    return pd.Series(pa.array(values, pa.float64()), dtype=pd.ArrowDtype(pa.float64()))
+
+
 @pandas_udf(AVRO_ORDER_TYPE)
 def _decode_orders(values: pd.Series) -> pd.DataFrame:
     rows = []
@@ -198,7 +204,7 @@ def _decode_orders(values: pd.Series) -> pd.DataFrame:
         except DecodeError:
             rows.append((False, None, None, None, None))
     return pd.DataFrame(rows, columns=["ok", "order_id", "customer_id", "amount", "created_at"]).astype(
-        {"order_id": "Int64", "customer_id": "Int64"})
+        {"order_id": "Int64", "customer_id": "Int64"}).assign(amount=_doubles([r[3] for r in rows]))
 
 
 @pandas_udf(BinaryType())
@@ -217,7 +223,8 @@ def _decode_events(values: pd.Series) -> pd.DataFrame:
             rows.append((True, *decode_user_event(bytes(b))))
         except DecodeError:
             rows.append((False, None, None, None))
-    return pd.DataFrame(rows, columns=["ok", "userId", "action", "value"]).astype({"userId": "Int32"})
+    return pd.DataFrame(rows, columns=["ok", "userId", "action", "value"]).astype({"userId": "Int32"}).assign(
+        value=_doubles([r[3] for r in rows]))
 
 
 @pandas_udf(BinaryType())
@@ -243,8 +250,3 @@ def decode_user_events(value: Column) -> Column:
 
 def encode_user_events(user_id: Column, action: Column, value: Column) -> Column:
     return _encode_events(user_id, action, value)
-
-
-def utf8(col) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return c.cast("string")
