@@ -1,39 +1,44 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-The tree's states are contexts of up to a few words. A context is kept only if
+The tree's states are contexts of up to two words. A context is kept only if
 the words that follow it differ enough from what its own suffix predicts. Its
 distribution is smoothed with that of the suffix, down to single-word counts,
 and a word is scored in the state of the longest kept context before it.
 
-What is gathered covers every training text: counts of all words, and of all
-sequences whose context consists of common words. Only sequences and words
-above a fixed share of the training tokens reach the tree, so it has at most
-``1 / share`` entries a level at any corpus size and can be sent to every task.
-Rarer words are looked up with a join; none of them can be frequent enough to
-overload a task.
+Every sequence seen twice in training can enter the tree, whatever the size of
+the corpus, so the tree grows with it and no task holds all of it. Each word of
+the corpus travels with the two before it to the bucket of the last of these,
+where all contexts that end in that word are counted, grown into a part of the
+tree and used for scoring. Words too frequent for one bucket have several; what
+follows them is counted beforehand and sent to each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backroom.llm import text as T
 from backroom.session import job_dir
 
-BITS = 15
-OTHER, END, ANY = 0, 1, (1 << BITS) - 1  # a less common word; a text's end or start; every next word
-SYMBOL_SHARE = 1 / 32_000  # least share of the tokens for a word that contexts can hold
-KNOWN_SHARE = 1 / (1 << 22)  # the same for a word whose count every task holds
-ENTRY_SHARE = 1 / (1 << 20)  # the same for a sequence in the tree
+BITS = 21  # of a symbol, the number of a word within a bucket; three fit a long
+OTHER, ANY = 0, (1 << BITS) - 1  # a word that no repeated sequence holds; every next word
+KNOWN_SHARE = 1 / (1 << 22)  # least share of the tokens for a word whose count every task holds
+LEAST = 2  # times that a sequence must occur
+BUCKET = 1 << 20  # tokens that are counted and scored together
 DISCOUNT = 0.75
-CROSSES = np.int64(-1)
+CROSSES = np.int64(-1)  # in place of a word: the context would reach into another text
+END = 0  # a text's end or start; other known words have their rank, rarer ones a hash from RARE on
+RARE = 1 << 62
 
 
 @dataclass
@@ -76,59 +81,124 @@ def held_out(doc_id) -> F.Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 7 == 2, F.lit(False))
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """word, n over all texts; A-Z in lower case. The null word counts texts."""
+def pack(columns: list[np.ndarray]) -> bytes:
+    """Whole numbers, compressed with bytes of the same place side by side."""
+    planes = np.stack(columns).astype("<i8").view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for some in T.slices(batch, "text"):
-                ends, codes, values = T.words(some.column("text"), lower=True)
-                n = np.bincount(codes, minlength=len(values))
-                yield pa.record_batch({"word": pa.concat_arrays([values.cast(pa.string()).filter(pa.array(n > 0)), pa.nulls(1, pa.string())]),
-                                       "n": np.append(n[n > 0], len(ends) - 1)})
-
-    return docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def symbols_of(texts: pa.Array, common: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    """All texts as one symbol sequence that begins with END and has END after
-    each text; with it the words as :func:`backroom.llm.text.words` gives them."""
-    ends, codes, values = T.words(texts, lower=True)
-    symbol = pc.fill_null(pc.index_in(values, common), -2).to_numpy(zero_copy_only=False).astype(np.int64) + 2
-    stream = np.insert(symbol[codes] if len(codes) else np.zeros(0, np.int64), ends, END)
-    return stream, ends, codes, values
-
-
-def contexts_of(stream: np.ndarray, depth: int) -> list[np.ndarray]:
-    """Packed contexts of 1 to ``depth`` symbols before ``stream[1:]``; those
-    that hold a less common word or reach into another text are negative."""
-    last = np.where(stream == OTHER, CROSSES, stream)
-    out = [last[:-1]]
-    for k in range(1, depth):
-        further, inner, older = np.full(len(stream) - 1, CROSSES), out[-1][k:], last[:-1 - k]
-        whole = (inner >= 0) & (older >= 0) & (stream[1:len(stream) - k] != END)
-        further[k:] = np.where(whole, older << BITS * k | inner, CROSSES)
-        out.append(further)
-    return out
+
+def unpack(data: bytes, columns: int) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(columns, 8, -1)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8")[..., 0]
 
 
-def count_sequences(docs: DataFrame, common: pa.Array, depth: int, least: int) -> DataFrame:
-    """k, gram, n for sequences of a k-symbol context and the next symbol, or
-    ANY for the context alone, found at least ``least`` times in all texts."""
+def number_words(docs: DataFrame) -> DataFrame:
+    """Rows of many texts each: their uid, doc_id, held_out and size in words,
+    the words in them (A-Z in lower case) with the count n in training texts,
+    and the texts as packed places in that list."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in T.slices(batch, "text"):
-                stream = symbols_of(some.column("text"), common)[0]
-                for k, context in enumerate(contexts_of(stream, depth), 1):
-                    own = context >= 0
-                    grams, n = np.unique(context[own] << BITS | stream[1:][own], return_counts=True)
-                    first = np.flatnonzero(np.diff(grams >> BITS, prepend=-1))
-                    totals = np.add.reduceat(n, first) if len(n) else n
-                    yield pa.record_batch({"k": pa.array(np.full(len(grams) + len(first), k, np.int32)),
-                                           "gram": np.concatenate([grams, grams[first] | ANY]), "n": np.concatenate([n, totals]).astype(np.int64)})
+                ends, codes, values = T.words(some.column("text"), lower=True)
+                train = ~some.column("held_out").to_numpy(zero_copy_only=False)
+                lists = {c: some.column(c) for c in ("uid", "doc_id", "held_out")} | {
+                    "size": pa.array(np.diff(ends)), "word": values.cast(pa.string()),
+                    "n": pa.array(np.bincount(codes[train[T.row_of(ends)]], minlength=len(values)))}
+                yield pa.record_batch({c: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for c, x in lists.items()}
+                                      | {"codes": pa.array([pack([codes])], pa.binary())})
+
+    return docs.withColumn("uid", F.monotonically_increasing_id()).mapInArrow(
+        run, "uid array<long>, doc_id array<long>, held_out array<boolean>, size array<long>, word array<string>, n array<long>, codes binary")
+
+
+def positions(batches: Iterator[pa.RecordBatch], words: pa.Array) -> Iterator[np.ndarray]:
+    """For each row of :func:`number_words` and each word or text end in it:
+    the word before the last, the last word, the word itself, and twice the
+    text's uid, plus one if it is held out."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            uid, held, size, values = (batch.column(c)[row].values for c in ("uid", "held_out", "size", "word"))
+            ids = pc.fill_null(pc.index_in(values, words.cast(values.type)), -1).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+            rare = ids == 0
+            ids[rare] = [xxhash.xxh64_intdigest(w.encode(), seed=42) & RARE - 1 | RARE for w in values.filter(pa.array(rare)).to_pylist()]
+            size = size.to_numpy()
+            stream = np.insert(ids[unpack(batch.column("codes")[row].as_py(), 1)[0]], np.append(0, np.cumsum(size)), END)
+            last = stream[:-1]
+            older = np.where(last == END, CROSSES, np.append(CROSSES, stream[:-2]))
+            yield np.stack([older, last, stream[1:], np.repeat(uid.to_numpy() * 2 + held.to_numpy(zero_copy_only=False), size + 1)])
+
+
+def scatter(x: np.ndarray) -> np.ndarray:
+    """Evenly spread nonnegative numbers for any whole numbers."""
+    x = x.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return (x >> np.uint64(20)).astype(np.int64)
 
-    return docs.select("text").mapInArrow(run, "k int, gram long, n long").groupBy("k", "gram").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+@dataclass
+class Layout:
+    """Where contexts are counted. ``parts`` has the number of buckets for END
+    and the most frequent words, ``pairs`` the frequent contexts of two such
+    words (sorted) and ``pair_counts`` their counts."""
+
+    buckets: int
+    parts: np.ndarray
+    pairs: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    pair_counts: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+
+    def parts_of(self, last: np.ndarray) -> np.ndarray:
+        return np.where(last < len(self.parts), self.parts[np.minimum(last, len(self.parts) - 1)], 1)
+
+    def pair(self, older: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """A number for a context of two frequent words, -1 for others."""
+        size = len(self.parts)
+        both = (older >= 0) & (older < size) & (last < size)
+        return np.where(both, np.where(both, older, 0) * size + np.where(both, last, 0), -1)
+
+    def frequent_pair(self, older: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return np.isin(self.pair(older, last), self.pairs)
+
+    def bucket(self, older: np.ndarray, last: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """All of a context's positions share a bucket unless it is frequent."""
+        apart = (older < 0) | self.frequent_pair(older, last)
+        return (scatter(last) + scatter(np.where(apart, text, older)) % self.parts_of(last)) % self.buckets
+
+
+def deal(columns: np.ndarray, bucket: np.ndarray, followers: bool) -> pa.RecordBatch:
+    """One packed row for each bucket."""
+    order = np.argsort(bucket << 40 | scatter(columns[1]) & (1 << 40) - 1)
+    columns, bucket = columns[:, order], bucket[order]
+    first = np.flatnonzero(np.diff(bucket, prepend=-1))
+    return pa.record_batch({"bucket": pa.array(bucket[first].astype(np.int32)), "followers": pa.array(np.full(len(first), followers)),
+                            "data": pa.array([pack(columns[:, a:b]) for a, b in zip(first, np.append(first[1:], len(bucket)), strict=True)], pa.binary())})
+
+
+def gathered(batches: Iterator[pa.RecordBatch], names: list[str], most: int = BUCKET) -> Iterator[np.ndarray]:
+    """Columns of whole numbers from about ``most`` rows at a time."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(np.stack([batch.column(c).to_numpy() for c in names]))
+        rows += batch.num_rows
+        if rows >= most:
+            yield np.concatenate(held, axis=1)
+            held, rows = [], 0
+    if rows:
+        yield np.concatenate(held, axis=1)
+
+
+def count_sequences(contexts: list[np.ndarray], symbols: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """(k, gram, n) for sequences of a k-symbol context (negative: none) and the
+    next symbol, or ANY for the context alone, found at least LEAST times."""
+    out = []
+    for k, context in enumerate(contexts, 1):
+        own = context >= 0
+        grams, n = np.unique(context[own] << BITS | symbols[own], return_counts=True)
+        first = np.flatnonzero(np.diff(grams >> BITS, prepend=-1))
+        totals = np.add.reduceat(n, first) if len(n) else n
+        often, whole = (n >= LEAST) & (grams & ANY != OTHER), totals >= LEAST
+        out += [(k, grams[often], n[often]), (k, grams[first][whole] | ANY, totals[whole])]
+    return out
 
 
 def grow_tree(root: np.ndarray, sequences: pa.Table, depth: int, least_gain: float) -> Tree:
@@ -159,67 +229,142 @@ def grow_tree(root: np.ndarray, sequences: pa.Table, depth: int, least_gain: flo
     return tree
 
 
-def score_texts(docs: DataFrame, depth: int = 2, least_gain: float = 3.0) -> DataFrame:
+def score_bucket(at: np.ndarray, followers: np.ndarray, n_of: np.ndarray, size: int, layout: Layout, least_gain: float) -> pa.RecordBatch:
+    """Grows the part of the tree that a bucket's positions need and adds up
+    each text's scores in it. Both tables have the two words before, the word
+    and its count if it is rare; then the text or the sequence's count."""
+    older, last, word, rare_n, text = at
+    train = text & 1 == 0
+    count = lambda word, rare_n: np.where(word < RARE, n_of[np.minimum(word, len(n_of) - 1)], rare_n)
+    single = (count(word, rare_n) + 1) / size
+    ids, n = np.unique(at[:3, train], return_counts=True)
+    ids = np.union1d(ids[n >= LEAST], followers[:3])
+    ids = ids[ids >= 0]
+    if len(ids) >= ANY:
+        raise OverflowError(f"{len(ids)} different words in one bucket")
+
+    def symbol(x: np.ndarray) -> np.ndarray:
+        place = np.minimum(np.searchsorted(ids, x), max(len(ids) - 1, 0))
+        return np.where(ids[place] == x, place + 1, OTHER) if len(ids) else np.zeros(len(x), np.int64)
+
+    def contexts(older: np.ndarray, last: np.ndarray) -> list[np.ndarray]:
+        a, b = symbol(older), symbol(last)
+        return [np.where(b > 0, b, CROSSES), np.where((a > 0) & (b > 0), a << BITS | b, CROSSES)]
+
+    symbols, before, root = symbol(word), contexts(older, last), np.ones(len(ids) + 1)
+    root[symbols] = single
+    often = [layout.parts_of(last) > 1, layout.frequent_pair(older, last)]
+    found = count_sequences([np.where(f, CROSSES, c)[train] for f, c in zip(often, before, strict=True)], symbols[train])
+    if followers.shape[1]:
+        older, last, next_word, rare_n, n = followers
+        next_symbol, own = symbol(next_word), contexts(older, last)
+        root[next_symbol] = (count(next_word, rare_n) + 1) / size
+        for k, (mine, context) in enumerate(zip((older < 0, older >= 0), own, strict=True), 1):
+            context, first = np.unique(context[mine], return_index=True)
+            pair = layout.pair(older[mine][first], last[mine][first])
+            total = n_of[last[mine][first]] if k == 1 else layout.pair_counts[np.searchsorted(layout.pairs, pair)]
+            found += [(k, own[k - 1][mine] << BITS | next_symbol[mine], n[mine]), (k, context << BITS | ANY, total)]
+    root[OTHER] = 1
+    sequences = pa.table({"k": np.concatenate([np.full(len(g), k, np.int32) for k, g, _ in found]),
+                          "gram": np.concatenate([g for _, g, _ in found]), "n": np.concatenate([n for _, _, n in found])})
+    p = grow_tree(root, sequences, 2, least_gain).probabilities(before, symbols) * np.where(symbols == OTHER, single, 1)
+    uid, own = np.unique(text >> 1, return_inverse=True)
+    return pa.record_batch({"uid": uid, "n_known": np.bincount(own, single * size > 1.5).astype(np.int64),
+                            "base_score": np.bincount(own, np.log10(single)), "score": np.bincount(own, np.log10(p))})
+
+
+def score_texts(docs: DataFrame, least_gain: float = 3.0, bucket: int = BUCKET) -> DataFrame:
     """Learns from the documents that aren't held out and scores all of ``docs``
     (doc_id, text; a null text is empty, each row is scored by itself).
+    ``bucket`` is the number of tokens to handle together.
 
     Columns: doc_id, held_out, n_tokens (words and the text's end), n_known
     (those seen in training), train_tokens, base_score (log10 probability from
     single-word counts plus one) and score (log10 probability by the tree)."""
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long"), "text", held_out(F.col("doc_id")).alias("held_out"))
-    train, folder = docs.where(~F.col("held_out")), job_dir(spark, "words")
-    count_words(train).write.parquet(folder)
-    counts = spark.read.parquet(folder).where("n > 0")
-    tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    texts = sum(r.n for r in counts.where("word is null").collect())
-    known_from = max(2, int(tokens * KNOWN_SHARE))
-    known = counts.where(F.col("word").isNotNull() & (F.col("n") >= known_from)).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    words, n = known["word"].combine_chunks().cast(pa.large_string()), known["n"].to_numpy()
-    common = words[:min(int((n >= tokens * SYMBOL_SHARE).sum()), ANY - 2)]
-
-    log_all = np.log10(tokens + kinds + 1)
-    root = np.concatenate([[0, texts + 1], n[:len(common)] + 1]) / (tokens + kinds + 1)
-    root[OTHER] = 1 - root.sum() if tokens else 1.0
-    log_other = np.log10(root[OTHER]) if root[OTHER] > 0 else 0.0
-    sequences = count_sequences(train, common, depth, max(2, int(tokens * ENTRY_SHARE))).toArrow()
-    model = spark.sparkContext.broadcast((grow_tree(root, sequences, depth, least_gain), words, np.log10(n + 1.0)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, words, log_n = model.value
+    folder, counted = job_dir(spark, "texts"), job_dir(spark, "words")
+    number_words(docs.select(F.col("doc_id").cast("long"), "text", held_out(F.col("doc_id")).alias("held_out"))).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    (numbered.select(F.inline(F.arrays_zip("word", "n"))).where("n > 0").groupBy("word").agg(F.sum("n").alias("n"))).write.parquet(counted)
+    counts = spark.read.parquet(counted)
+    texts = numbered.select(F.inline(F.arrays_zip("uid", "doc_id", "held_out", "size")))
+    n_texts, n_all = texts.agg(F.count_if(~F.col("held_out")), F.coalesce(F.sum(F.col("size") + 1), F.lit(0))).first()
+    tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)) + n_texts, F.count("*") + int(n_texts > 0)).first()
+    known_from = max(LEAST, int(tokens * KNOWN_SHARE))
+    known = counts.where(F.col("n") >= known_from).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    n_of = np.append(n_texts, known["n"].to_numpy()).astype(np.int64)
+    rare = counts.where(F.col("n") < known_from).select(F.xxhash64("word").bitwiseAND(F.lit(RARE - 1)).bitwiseOR(F.lit(RARE)).alias("word"), F.col("n").alias("rare_n"))
+    words = spark.sparkContext.broadcast(known["word"].combine_chunks())
+
+    most, buckets = bucket // 2, -(-n_all // bucket) or 1
+    frequent = 1 + int((n_of[1:] > most).sum())
+    layout = Layout(buckets, np.clip(-(-n_of[:frequent] // most), 1, buckets))
+    inputs = numbered.select("uid", "held_out", "size", "word", "codes")
+    names = ["older", "last", "word", "rare_n", "n"]
+    parts = []
+    if layout.parts.max() > 1:
+        def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for older, last, _, text in positions(batches, words.value):
+                pair, n = np.unique(layout.pair(older, last)[text & 1 == 0], return_counts=True)
+                yield pa.record_batch({"pair": pair, "n": n})
+
+        pairs = inputs.mapInArrow(count_pairs, "pair long, n long").where("pair >= 0").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") > most).toArrow().sort_by("pair")
+        layout = Layout(buckets, layout.parts, pairs["pair"].to_numpy(), pairs["n"].to_numpy())
+
+        def count_followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for at in positions(batches, words.value):
+                older, last, word, _ = at[:, (at[3] & 1 == 0) & (layout.parts_of(at[1]) > 1)]
+                ids, code = np.unique(word, return_inverse=True)
+                pair = layout.pair(older, last)
+                for context, own in ((last, last >= 0), (pair, np.isin(pair, layout.pairs))):
+                    grams, first, n = np.unique(context[own] * len(ids) + code[own], return_index=True, return_counts=True)
+                    yield pa.record_batch({"older": older[own][first] if context is pair else np.full(len(n), CROSSES), "last": last[own][first], "word": word[own][first], "n": n})
+
+        def send_followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in gathered(batches, names):
+                copies = layout.parts_of(rows[1])
+                for part in range(copies.max()):
+                    own = rows[:, copies > part]
+                    yield deal(own, (scatter(own[1]) + part) % buckets, True)
+
+        followers = inputs.mapInArrow(count_followers, "older long, last long, word long, n long").groupBy("older", "last", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST)
+        parts.append(followers.join(rare, "word", "left").select("older", "last", "word", F.coalesce("rare_n", F.lit(0)).alias("rare_n"), "n").mapInArrow(send_followers, "bucket int, followers boolean, data binary"))
+
+    def send_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for at in positions(batches, words.value):
+            older, last, word, text = at[:, at[2] < RARE]
+            yield deal(np.stack([older, last, word, np.zeros_like(word), text]), layout.bucket(older, last, text), False)
+
+    def find_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for at in positions(batches, words.value):
+            yield pa.record_batch(dict(zip(("older", "last", "word", "n"), at[:, at[2] >= RARE], strict=True)))
+
+    def send_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in gathered(batches, names):
+            yield deal(rows, layout.bucket(rows[0], rows[1], rows[4]), False)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, held = None, {False: [], True: []}
+        table = lambda kind: np.concatenate([np.zeros((5, 0), np.int64), *(unpack(x, 5) for x in held[kind])], axis=1)
         for batch in batches:
-            for some in T.slices(batch, "text"):
-                stream, ends, codes, values = symbols_of(some.column("text"), words[:len(tree.root) - 2])
-                p = np.log10(tree.probabilities(contexts_of(stream, depth), stream[1:]))
-                place = pc.fill_null(pc.index_in(values, words), -1).to_numpy(zero_copy_only=False)
-                log_of = np.where(place >= 0, log_n[place] if len(log_n) else 0, 0)
-                single, rare = log_of[codes], (place < 0)[codes]
-                other = stream[np.arange(len(codes)) + T.row_of(ends) + 1] == OTHER
-                size, n_rare = np.diff(ends), T.row_sums(rare, ends)
-                base = T.row_sums(single, ends) + np.log10(texts + 1) - (size + 1) * log_all
-                tokens_end = ends + np.arange(len(ends))  # each text has its end in the stream too
-                score = T.row_sums(p, tokens_end) + T.row_sums(other * (single - log_all - log_other), ends)
-                uid = some.column("uid").to_numpy()
-                extra = int(rare.sum())
-                zeros = np.zeros(extra)
-                # a text's own row takes part in the join under a key that no word can have
-                yield pa.record_batch({
-                    "uid": np.concatenate([uid, uid[T.row_of(ends)[rare]]]),
-                    "word": pa.concat_arrays([pc.binary_join_element_wise("\t", some.column("uid").cast(pa.string()), ""), values.take(pa.array(codes[rare])).cast(pa.string())]),
-                    "doc_id": pa.concat_arrays([some.column("doc_id"), pa.nulls(extra, pa.int64())]),
-                    "held_out": pa.concat_arrays([some.column("held_out"), pa.nulls(extra, pa.bool_())]),
-                    "n_tokens": np.concatenate([size + 1, zeros.astype(np.int64)]),
-                    "n_known": np.concatenate([size - n_rare + (texts > 0), zeros.astype(np.int64)]),
-                    "base_score": np.concatenate([base, zeros]), "score": np.concatenate([score, zeros])})
-
-    rows = docs.withColumn("uid", F.monotonically_increasing_id()).mapInArrow(
-        run, "uid long, word string, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
-    rare = counts.where(F.col("word").isNotNull() & (F.col("n") < known_from))
-    more = F.coalesce(F.sum(F.log10(F.col("n") + 1)), F.lit(0.0))
-    return (rows.join(rare, "word", "left").groupBy("uid").agg(
-        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
-        (F.sum("n_known") + F.count("n")).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.sum("base_score") + more).alias("base_score"), (F.sum("score") + more).alias("score")).drop("uid"))
+            for own, kind, data in zip(*(batch.column(c) for c in ("bucket", "followers", "data")), strict=True):
+                if own != now and held[False]:
+                    yield score_bucket(table(False), table(True), n_of, size, layout, least_gain)
+                if own != now:
+                    now, held = own, {False: [], True: []}
+                held[kind.as_py()].append(data.as_py())
+        if held[False]:
+            yield score_bucket(table(False), table(True), n_of, size, layout, least_gain)
+
+    size = tokens + kinds + 1
+    parts.append(inputs.mapInArrow(send_known, "bucket int, followers boolean, data binary"))
+    parts.append(inputs.mapInArrow(find_rare, "older long, last long, word long, n long").join(rare, "word", "left")
+                 .select("older", "last", "word", F.coalesce("rare_n", F.lit(0)).alias("rare_n"), "n").mapInArrow(send_rare, "bucket int, followers boolean, data binary"))
+    dealt = reduce(DataFrame.unionByName, parts).repartition(-(-buckets // 4), "bucket").sortWithinPartitions("bucket")
+    sums = dealt.mapInArrow(score, "uid long, n_known long, base_score double, score double")
+    return texts.unionByName(sums, allowMissingColumns=True).groupBy("uid").agg(
+        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), (F.sum("size") + 1).alias("n_tokens"), F.sum("n_known").alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"), F.sum("base_score").alias("base_score"), F.sum("score").alias("score")).drop("uid")
 
 
 def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

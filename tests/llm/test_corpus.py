@@ -62,6 +62,17 @@ def test_suffix_tree_scores(docs, empty):
     assert suffix_tree.score_texts(empty).count() == 0
 
 
+def test_suffix_tree_learns_pairs_of_uncommon_words(spark):
+    # made-up texts: one pair of uncommon words that stand together in a few of 200,000 places, and once in reverse
+    rnd = random.Random(4)
+    filler = lambda n: " ".join(f"w{int(rnd.paretovariate(0.7)) % 5000}" for _ in range(n))
+    rows = [(i, filler(1000) + (" zebra quagga" if i % 50 == 0 else "")) for i in range(200)]
+    table = spark.createDataFrame([*rows, (1000, "zebra quagga"), (1001, "quagga zebra")], "doc_id long, text string").repartition(3).cache()
+    whole, split = ({r.doc_id: r for r in suffix_tree.score_texts(table, bucket=b).collect()} for b in (1 << 20, 1 << 13))
+    assert whole[1000].score > whole[1001].score + 2 and whole[1000].base_score == pytest.approx(whole[1001].base_score)
+    assert len(split) == 202 and all(split[i].score == pytest.approx(r.score) and split[i].base_score == pytest.approx(r.base_score) for i, r in whole.items())
+
+
 def test_tree_probabilities_sum_to_one():
     gram = lambda *s: sum(x << suffix_tree.BITS * k for k, x in enumerate(reversed(s)))
     any_ = suffix_tree.ANY
