@@ -3,7 +3,7 @@
 Documents belong to domains by degrees: a naive Bayes classifier over letter
 counts, learned from documents whose domain is known, gives each document a
 probability for every domain. Projected gradient descent then finds a rate for
-each document, between one copy and a few, so that the expected tokens of the
+each document, at least one, so that the expected tokens of the
 domains come to the target weights. Everything is a Spark expression; the
 driver handles one number for each domain and letter, or domain and step.
 """
@@ -11,6 +11,7 @@ driver handles one number for each domain and letter, or domain and step.
 from __future__ import annotations
 
 import math
+import warnings
 from functools import reduce
 from operator import add
 
@@ -24,7 +25,7 @@ TARGETS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
 #: Letters counted, in lower case: frequent ones, and some that few languages have.
 LETTERS = "aeiounhtwkdqjzéèñóßü"
 TEMPER = 0.2  # letters of a text aren't independent, so their evidence counts less
-HIGHEST_RATE = 6.0
+CLOSE = 0.01  # a larger miss of a domain's share is reported
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -60,14 +61,15 @@ def posteriors(counted: DataFrame, model: dict[str, tuple[float, list[float]]])
     return logs.withColumns(chance).drop(*(f"l_{k}" for k in range(len(fit))))
 
 
-def fit_rates(soft: DataFrame, targets: dict[str, float], highest: float = HIGHEST_RATE, steps: int = 40, close: float = 1e-3) -> list[list[float]]:
+def fit_rates(soft: DataFrame, targets: dict[str, float], steps: int = 40, close: float = 1e-3) -> list[list[float]]:
     """Gradient steps of the least-squares fit: each holds a number for every
     domain, and :func:`rate` turns them into a document's rate.
 
     The squared misses are weighted by one over the domain's tokens, and a
     document's gradient by one over its own, so that a step length of one is
     safe and all documents move alike. The total is the smallest at which no
-    domain needs less than it has."""
+    domain needs less than it has. Warns if a domain's share ends away from
+    its target."""
     weights = [w / sum(targets.values()) for w in targets.values()]
     expected = lambda r: [float(x or 0) for x in soft.agg(*(F.sum(r * F.col("tokens") * F.col(f"p_{k}")) for k in range(len(weights)))).first()]
     have, taken = expected(F.lit(1.0)), []
@@ -75,18 +77,21 @@ def fit_rates(soft: DataFrame, targets: dict[str, float], highest: float = HIGHE
     now = have
     while len(taken) < steps and any(abs(x - w * whole) > close * whole for x, w in zip(now, weights, strict=True)):
         taken.append([(x - w * whole) / n if n else 0.0 for x, w, n in zip(now, weights, have, strict=True)])
-        before, now = now, expected(rate(taken, highest))
+        before, now = now, expected(rate(taken))
         if max(abs(a - b) for a, b in zip(now, before, strict=True)) <= 1e-6 * whole:
-            break  # the bounds allow nothing closer
+            break  # the lower bound allows nothing closer
+    shares = {k: (x / sum(now), w) for k, x, w in zip(targets, now, weights, strict=True)} if sum(now) else {}
+    if missed := [f"{k} {x:.4f} instead of {w:.4f}" for k, (x, w) in shares.items() if abs(x - w) > CLOSE]:
+        warnings.warn(f"the mix misses its targets: {', '.join(missed)}", stacklevel=2)
     return taken
 
 
-def rate(steps: list[list[float]], highest: float = HIGHEST_RATE) -> Column:
+def rate(steps: list[list[float]]) -> Column:
     """A document's rate after the steps, each followed by a projection onto
-    the allowed range."""
+    the rates of at least one."""
     r = F.lit(1.0)
     for step in steps:
-        r = F.least(F.greatest(r - total([F.col(f"p_{k}") * g for k, g in enumerate(step)]), F.lit(1.0)), F.lit(highest))
+        r = F.greatest(r - total([F.col(f"p_{k}") * g for k, g in enumerate(step)]), F.lit(1.0))
     return r
 
 

@@ -233,6 +233,17 @@ def test_mix_meets_its_targets(spark, docs, empty):
     assert mixing.mix_documents(empty, known).count() == 0
 
 
+def test_mix_meets_targets_of_scarce_domains(spark):
+    chances = {"en": 920, "de": 40, "fr": 20, "es": 20}
+    rows = [tuple(float(k == own) for k in chances) + (100,) for own, n in chances.items() for _ in range(n)]
+    soft = spark.createDataFrame(rows, "p_0 double, p_1 double, p_2 double, p_3 double, tokens long")
+    r = mixing.rate(mixing.fit_rates(soft, mixing.TARGETS))
+    got = soft.agg(*(F.sum(r * F.col("tokens") * F.col(f"p_{k}")) for k in range(4))).first()
+    assert [x / sum(got) for x in got] == pytest.approx(list(mixing.TARGETS.values()), abs=0.002)
+    with pytest.warns(UserWarning, match="es 0.0000 instead of 0.1500"):
+        mixing.fit_rates(soft.where("p_3 = 0"), mixing.TARGETS)
+
+
 def test_web_archives(spark):
     page = "<p>" + "words " * 300
     rows = [(1, "http://a", page), (2, None, page), (9, "http://b\n", page), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", "é" * 3000), (None, "u", "x\r\n\r\ny")]
