@@ -97,6 +97,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall
     at least this Jaccard similarity) and links (the other rows with them or
     with its own). Null texts are empty; texts without words are copies of each
     other."""
+    rows = docs.select(F.monotonically_increasing_id().alias("uid"), "doc_id", "text")
+    return group_rows(rows, n, similarity, recall).drop("uid", "root")
+
+
+def group_rows(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: float = 0.9999) -> DataFrame:
+    """The columns of :func:`near_duplicates` after the uid that each row brings
+    and the root, which is the same for all rows that links connect."""
     spark, bands = docs.sparkSession, bands_for(similarity, recall)
     folder = job_dir(spark, "ngrams")
 
@@ -112,7 +119,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall
                     "uid": some.column("uid"), "doc_id": some.column("doc_id"), "node": pa.array(np.array(node, np.uint64).view(np.int64)),
                     "bands": pa.ListArray.from_arrays(pa.array(np.arange(len(node) + 1) * bands, pa.int32()), pa.array(hashes.ravel())), "grams": pa.array(sets, pa.binary())})
 
-    (docs.select(F.monotonically_increasing_id().alias("uid"), F.col("doc_id").cast("long"), "text")
+    (docs.select("uid", F.col("doc_id").cast("long"), "text")
      .mapInArrow(sketch, "uid long, doc_id long, node long, bands array<long>, grams binary").write.parquet(f"{folder}/rows"))
     rows = spark.read.parquet(f"{folder}/rows")
     rows.groupBy("node").agg(F.count("*").alias("copies"), F.min("uid").alias("uid")).write.parquet(f"{folder}/texts")
@@ -140,23 +147,18 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall
     by_text = spark.read.parquet(f"{folder}/groups")
     ids = rows.groupBy("node").agg(F.min("doc_id").alias("least"))
     class_id = by_text.select("node", "root").join(ids, "node").groupBy("root").agg(F.min("least").alias("class_id"))
-    return rows.select("doc_id", "node").join(by_text.join(class_id, "root"), "node").select(
-        "doc_id", "class_id", "copies", "linked_texts", (F.col("linked_rows") + F.col("copies") - 1).alias("links"))
+    return rows.select("uid", "doc_id", "node").join(by_text.join(class_id, "root"), "node").select(
+        "uid", "root", "doc_id", "class_id", "copies", "linked_texts", (F.col("linked_rows") + F.col("copies") - 1).alias("links"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with
-    the smallest id. Rows that share an id stay or go together, apart from
-    exact repeats of a row's text."""
-    folder = job_dir(docs.sparkSession, "near")
-    near_duplicates(docs).select(F.col("doc_id").alias("_id"), "class_id").write.parquet(folder)
+    """``docs`` with one row of each group of near duplicates, the one with the
+    smallest id; a null id comes last."""
+    rows, folder = T.number_rows(docs), job_dir(docs.sparkSession, "near")
+    group_rows(rows).select("uid", "doc_id", "root").write.parquet(folder)
     groups = docs.sparkSession.read.parquet(folder)
-    same = F.col("doc_id").eqNullSafe(F.col("_id"))
-    left = docs.join(groups.where(~F.col("_id").eqNullSafe(F.col("class_id"))).select("_id").distinct(), same, "left_anti")
-    repeated = groups.groupBy("_id").count().where("count > 1").select("_id")
-    if repeated.isEmpty():
-        return left
-    return left.join(repeated, same, "left_anti").union(left.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "uid")).alias("first")).select("first.uid")
+    return rows.join(groups.select("uid").join(first, "uid", "left_anti"), "uid", "left_anti").select(docs.columns)
 
 
 def compare_blocks(similarity: float):

@@ -162,10 +162,10 @@ def evidence(docs: DataFrame, model: Model) -> DataFrame:
             for some in T.slices(batch, "text"):
                 x = (features(some.column("text"), model.words, model.odds) - model.centre) / model.scale
                 z = np.clip(x @ model.weights[:-1] + model.weights[-1], -30, 30)
-                yield pa.record_batch([*(some.column(c) for c in ("doc_id", "host", "path")), *map(pa.array, z.T)], ["doc_id", "host", "path", *LABELS])
+                yield pa.record_batch([*(some.column(c) for c in ("uid", "doc_id", "host", "path")), *map(pa.array, z.T)], ["uid", "doc_id", "host", "path", *LABELS])
 
-    return docs.select(F.col("doc_id").cast("long"), "host", "path", "text").mapInArrow(
-        run, "doc_id long, host string, path string, " + ", ".join(f"{k} double" for k in LABELS))
+    return docs.select("uid", F.col("doc_id").cast("long"), "host", "path", "text").mapInArrow(
+        run, "uid long, doc_id long, host string, path string, " + ", ".join(f"{k} double" for k in LABELS))
 
 
 def chance(log_odds: Column) -> Column:
@@ -194,8 +194,13 @@ def classify(docs: DataFrame, labels: DataFrame, host: str = "source", path: str
     from where it comes), kept (neither is over ``limit``). Null texts are
     empty; null hosts and paths are sites of their own; without labels of a
     kind no document is rejected for it."""
+    return judge_rows(docs.withColumn("uid", F.monotonically_increasing_id()), labels, host, path, strength, limit).drop("uid")
+
+
+def judge_rows(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang", strength: float = 50.0, limit: float = 0.5) -> DataFrame:
+    """The columns of :func:`classify` after the uid that each row brings."""
     spark = docs.sparkSession
-    docs = docs.select("doc_id", F.col(host).alias("host"), F.col(path).alias("path"), "text")
+    docs = docs.select("uid", "doc_id", F.col(host).alias("host"), F.col(path).alias("path"), "text")
     folder = job_dir(spark, "evidence")
     evidence(docs, train(docs, labels)).write.parquet(folder)
     found = spark.read.parquet(folder)
@@ -205,14 +210,14 @@ def classify(docs: DataFrame, labels: DataFrame, host: str = "source", path: str
     logit = lambda c: F.log(F.greatest(c, F.lit(1e-6)) / F.greatest(1 - c, F.lit(1e-6)))
     for k in LABELS:  # the text's odds hold the corpus-wide rate; the site's takes its place
         out = out.withColumn(k, chance(F.col(k) + logit(F.col(f"site_{k}")) - logit(F.col(f"all_{k}"))))
-    return out.withColumn("kept", (F.col("poor") <= limit) & (F.col("toxic") <= limit)).select("doc_id", "host", "path", *LABELS, "kept")
+    return out.withColumn("kept", (F.col("poor") <= limit) & (F.col("toxic") <= limit)).select("uid", "doc_id", "host", "path", *LABELS, "kept")
 
 
 def drop_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that are poor or toxic; rows that share an id go
-    together if one of them is."""
-    bad = classify(docs, labels).where(~F.col("kept")).select(F.col("doc_id").alias("_bad")).distinct()
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("_bad")), "left_anti")
+    """``docs`` without the rows that are poor or toxic."""
+    rows = T.number_rows(docs)
+    bad = judge_rows(rows, labels).where(~F.col("kept")).select("uid")
+    return rows.join(bad, "uid", "left_anti").select(docs.columns)
 
 
 def judge_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

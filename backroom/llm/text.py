@@ -7,11 +7,23 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from backroom.session import job_dir
 
 #: Bytes of text handled at once; keeps index arrays of a task at some 100 MB.
 SLICE_BYTES = 12 << 20
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a uid for each row, written to the shared folder so that
+    every reader sees the same ones; ids may be null or repeated."""
+    folder = job_dir(docs.sparkSession, "rows")
+    docs.withColumn("uid", F.monotonically_increasing_id()).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows whose text takes about ``most`` bytes (a
     longer single text makes a run of its own)."""

@@ -214,6 +214,20 @@ def test_near_duplicates(docs, empty):
     assert jaccard.near_duplicates(empty).count() == 0
 
 
+def test_rows_without_an_id_are_judged_one_by_one(spark):
+    # made-up prose and junk; several rows have no id
+    rnd = random.Random(6)
+    prose = lambda: " ".join(rnd.choice(["stone", "river", "garden", "walks", "the", "of", "quiet", "morning"]) for _ in range(60)) + "."
+    texts, junk = [prose() for _ in range(400)], "$$$ ### " * 30
+    rows = [(i, t if i % 5 else junk + str(i), "en", "a", 0) for i, t in enumerate(texts)]
+    alone = prose()
+    table = spark.createDataFrame([*rows, (None, texts[1], "en", "a", 0), (None, alone, "en", "a", 0), (None, junk, "en", "a", 0)], SCHEMA)
+    without_id = lambda df: [r.text for r in df.where("doc_id is null").collect()]
+    labels = spark.createDataFrame([(i, int(i % 5 > 0), 0) for i in range(400)], "doc_id long, quality int, toxic int")
+    assert sorted(without_id(quality.drop_rejected(table, labels))) == sorted([texts[1], alone])
+    assert without_id(jaccard.keep_one_of_each(table.where("text not like '$%'"))) == [alone]
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 7), (201, 200), (200, 203), (5, 5)]
     got = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
