@@ -169,15 +169,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                     asked = some.column("query").to_numpy()
                     score, ids = search(*tree, as_matrix(some.column("vector").to_numpy(zero_copy_only=False), len(tree[0].pivot) - 1), asked, k)
                     real = score > -np.inf
-                    out.append((np.repeat(asked, real.sum(1)), ids[real], score[real].astype(np.int64)))
-            columns = [np.concatenate(c) for c in zip(*out, strict=True)] or [np.empty(0, np.int64)] * 3
-            yield pa.record_batch([*map(pa.array, columns)], ["query_id", "vec_id", "score"])
-
-    trees = spark.read.parquet(folder).select("shard", "tree", F.lit(None).cast("long").alias("query"), F.lit(None).cast("array<double>").alias("vector"))
-    asked = clean(queries).select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"), F.lit(None).cast("binary").alias("tree"),
-                                  F.col("vec_id").alias("query"), F.col("embedding").alias("vector"))
-    found = trees.union(asked).repartition("shard").sortWithinPartitions("shard", F.col("tree").isNull()).mapInArrow(ask, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+                    out.append((np.repeat(some.column("uid").to_numpy(), real.sum(1)), np.repeat(asked, real.sum(1)), ids[real], score[real].astype(np.int64)))
+            columns = [np.concatenate(c) for c in zip(*out, strict=True)] or [np.empty(0, np.int64)] * 4
+            yield pa.record_batch([*map(pa.array, columns)], ["uid", "query_id", "vec_id", "score"])
+
+    trees = spark.read.parquet(folder).select("shard", "tree", F.lit(None).cast("long").alias("query"), F.lit(None).cast("array<double>").alias("vector"), F.lit(None).cast("long").alias("uid"))
+    asked = clean(queries).withColumn("uid", F.monotonically_increasing_id()).select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"), F.lit(None).cast("binary").alias("tree"),
+                                  F.col("vec_id").alias("query"), F.col("embedding").alias("vector"), "uid")
+    found = trees.union(asked).repartition("shard").sortWithinPartitions("shard", F.col("tree").isNull()).mapInArrow(ask, "uid long, query_id long, vec_id long, score long")
+    order = Window.partitionBy("uid").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

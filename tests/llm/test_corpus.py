@@ -184,6 +184,8 @@ def test_vector_search(spark):
             for k, (s, i) in enumerate(sorted(((whole[q] @ v, i) for i, v in whole.items() if i != q), key=lambda x: (-x[0], x[1]))[:5])}
     assert set(map(tuple, metric_tree.nearest(table, table.where("vec_id % 50 = 0"), 5).collect())) == want
     assert metric_tree.nearest(table.limit(0), table, 5).count() == 0
+    twice = table.where("vec_id = 50").union(table.where("vec_id = 50"))
+    assert Counter(map(tuple, metric_tree.nearest(table, twice, 5).collect())) == Counter({r: 2 for r in want if r[0] == 50})
 
 
 def test_quality_finds_poor_and_toxic_texts(spark, empty):
