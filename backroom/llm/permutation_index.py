@@ -25,6 +25,7 @@ from backroom.llm.vectors import as_matrix, is_sound
 from backroom.session import job_dir
 
 PIVOTS, PREFIX = 256, 64
+SAMPLE = 2_048  # vectors that pivots are chosen from
 ROWS_PER_SHARD = 32_768
 #: Rows of a shard that are compared by the true measure: this many and this part.
 FEWEST, SHARE = 1_024, 0.1
@@ -36,7 +37,7 @@ def usable(rows: DataFrame) -> DataFrame:
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
 
 
-def pick_pivots(rows: DataFrame, count: int) -> list[list[float]]:
+def sample_vectors(rows: DataFrame, count: int) -> list[list[float]]:
     """``count`` different vectors at random: those with the least hashes."""
     mark = F.xxhash64("embedding").alias("mark")
     least = [r.mark for r in rows.select(mark).distinct().orderBy("mark").limit(count).collect()]
@@ -44,6 +45,17 @@ def pick_pivots(rows: DataFrame, count: int) -> list[list[float]]:
     return [r.v for r in sorted(picked.collect(), key=lambda r: r.mark)]
 
 
+def spread_out(directions: np.ndarray, count: int) -> np.ndarray:
+    """``count`` of the unit vectors, each as far from those before it as can be:
+    a large group of like vectors would else give many pivots that say the same."""
+    nearest, chosen = np.full(len(directions), -np.inf), []
+    while len(chosen) < min(count, len(directions)):
+        chosen.append(int(nearest.argmin()))
+        nearest = np.maximum(nearest, directions @ directions[chosen[-1]])
+        nearest[chosen] = np.inf
+    return directions[chosen]
+
+
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """The numbers of each vector's ``PREFIX`` nearest pivots, nearest first."""
     return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :PREFIX]
@@ -101,9 +113,8 @@ class PermutationIndex:
         spark, folder = rows.sparkSession, job_dir(rows.sparkSession, "permutations")
         rows = usable(rows)
         count, width = rows.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("embedding")), F.lit(0))).first()
-        picked = [v + [0.0] * (width - len(v)) for v in pick_pivots(rows, PIVOTS)]
-        pivots = np.array(picked).reshape(len(picked), width)
-        pivots /= np.sqrt((pivots ** 2).sum(1))[:, None]
+        sample = as_matrix(pa.array(sample_vectors(rows, SAMPLE), pa.list_(pa.float64())), width)
+        pivots = spread_out(sample / np.sqrt((sample ** 2).sum(1))[:, None], PIVOTS)
 
         def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = [(b.column("vec_id").to_numpy(), as_matrix(b.column("embedding"), width)) for b in batches if b.num_rows]
