@@ -28,7 +28,7 @@ PIVOTS, PREFIX = 256, 64
 SAMPLE = 2_048  # vectors that pivots are chosen from
 ROWS_PER_SHARD = 32_768
 #: Rows of a shard that are compared by the true measure: this many and this part.
-FEWEST, SHARE = 1_024, 0.1
+FEWEST, SHARE = 1_024, 0.05
 
 
 def usable(rows: DataFrame) -> DataFrame:
@@ -77,13 +77,13 @@ def by_footrule(files: np.ndarray, near: np.ndarray, most: int) -> np.ndarray:
     The footrule adds up |a - b| over all pivots, for places a and b. Summing
     max(a, b) over the query's own pivots gives the same order of rows: both sums
     differ by a constant, because every row gives away the same set of places."""
-    total, larger = np.zeros(files.shape[1], np.uint16), np.empty(files.shape[1], np.uint16)
-    for place, pivot in enumerate(near):
-        np.maximum(files[pivot], np.uint16(place), out=larger)
-        total += larger
+    total, larger, place = (np.zeros(files.shape[1], np.uint16) for _ in range(3))
+    for pivot in near:
+        total += np.maximum(files[pivot], place, out=larger)
+        place += 1
     if most >= len(total):
         return np.arange(len(total))
-    return np.flatnonzero(total <= np.partition(total, most - 1)[most - 1])
+    return np.flatnonzero(total <= np.partition(total.astype(np.int32), most - 1)[most - 1])
 
 
 def best(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
