@@ -116,19 +116,26 @@ class PermutationIndex:
         sample = as_matrix(pa.array(sample_vectors(rows, SAMPLE), pa.list_(pa.float64())), width)
         pivots = spread_out(sample / np.sqrt((sample ** 2).sum(1))[:, None], PIVOTS)
 
-        def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = [(b.column("vec_id").to_numpy(), as_matrix(b.column("embedding"), width)) for b in batches if b.num_rows]
-            if parts:
-                ids, vectors = map(np.concatenate, zip(*parts, strict=True))
-                order = np.argsort(ids, kind="stable")
-                ids, vectors = ids[order], vectors[order]
-                yield pa.record_batch([[ids.tobytes()], [vectors.tobytes()], [inverted_files(vectors, pivots).tobytes()]], ["ids", "vectors", "files"])
-
+        shards = max(1, -(-count // ROWS_PER_SHARD))
         length = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
-        (rows.repartitionByRange(max(1, -(-count // ROWS_PER_SHARD)), length, F.xxhash64("vec_id"))
-         .mapInArrow(index, "ids binary, vectors binary, files binary")
-         .withColumn("shard", F.spark_partition_id()).write.parquet(folder))
-        shards = spark.read.parquet(folder).agg(F.coalesce(F.max("shard") + 1, F.lit(0))).first()[0]
+        cuts = rows.agg(F.percentile_approx(length, [i / shards for i in range(1, shards)] or [0.5], max(10_000, 20 * shards))).first()[0]
+        cuts = np.array(cuts if shards > 1 else [], float)
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                size = (as_matrix(batch.column("embedding"), width) ** 2).sum(1)
+                first, last = np.searchsorted(cuts, size), np.searchsorted(cuts, size, "right")  # these differ where many are as long
+                mixed = batch.column("vec_id").to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
+                yield batch.append_column("shard", pa.array(first + mixed.astype(np.int64) % (last - first + 1)))
+
+        def index(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by("vec_id").combine_chunks()
+            vectors = as_matrix(rows["embedding"].chunk(0), width)
+            return pa.table([rows["shard"][:1], [rows["vec_id"].to_numpy().tobytes()], [vectors.tobytes()], [inverted_files(vectors, pivots).tobytes()]],
+                            ["shard", "ids", "vectors", "files"])
+
+        (rows.mapInArrow(deal, "vec_id long, embedding array<double>, shard long").groupBy("shard")
+         .applyInArrow(index, "shard long, ids binary, vectors binary, files binary").write.parquet(folder))
         return cls(spark, folder, shards, pivots)
 
     def search(self, queries: DataFrame, k: int, share: float = SHARE, fewest: int = FEWEST) -> DataFrame:
@@ -161,7 +168,7 @@ class PermutationIndex:
                 columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [np.empty(0, np.int64)] * 3 + [np.empty(0)]
                 yield pa.record_batch(columns, ["uid", "query_id", "vec_id", "score"])
 
-        every_shard = F.slice(F.sequence(F.lit(0), F.lit(self.shards)), 1, self.shards)
+        every_shard = F.sequence(F.lit(0), F.lit(self.shards - 1))
         asked = usable(queries).withColumn("uid", F.monotonically_increasing_id()).withColumn("shard", F.explode(every_shard))
         found = (self.spark.read.parquet(self.folder).unionByName(asked, allowMissingColumns=True).repartition("shard")
                  .sortWithinPartitions("shard", F.col("ids").isNull())
