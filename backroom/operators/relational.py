@@ -32,6 +32,27 @@ def pair_by_length(left: DataFrame, right: DataFrame, col: str) -> DataFrame:
     return l.join(r, F.col("_la") >= F.col("_lb"), "inner").select("a", "b")
 
 
+def update_rows(table: DataFrame, changes: DataFrame, key: str, order: list[str],
+                columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``table`` after ``changes``, and the changes whose key it lacks.
+
+    ``changes`` holds ``key``, new values for all of ``columns`` and the columns of
+    ``order``; the last change of a key decides every value, nulls included.
+    ``updated`` tells the rows that a change named, whatever it changed. The last
+    change is an aggregate, combined before the shuffle, so one key may hold most
+    of the changes. A change that was read twice counts once; a null key names no
+    row.
+    """
+    value = F.struct(*columns)
+    last = changes.groupBy(F.col(key).alias("_key")).agg(F.max_by(value, F.struct(*order, value)).alias("_new"))
+    hit = F.col("_new").isNotNull()
+    updated = (table.join(last, F.col(key) == F.col("_key"), "left")
+               .select(*[F.when(hit, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in columns else F.col(c) for c in table.columns],
+                       hit.alias("updated")))
+    unknown = changes.select(key, *order, *columns).join(table.select(key).distinct(), key, "left_anti").distinct()
+    return updated, unknown
+
+
 def lookup_by_key(requests: DataFrame, table: DataFrame, req_key: str, key: str,
                   columns: list[str], found: str = "found") -> DataFrame:
     """Left join of requests to the table row named by ``req_key``.

@@ -17,7 +17,7 @@ from backroom.operators import accounts as AC
 from backroom.operators import equipment as EQ
 from backroom.operators import events as EV
 from backroom.operators import requests as Q
-from backroom.operators.relational import lookup_by_key
+from backroom.operators.relational import lookup_by_key, update_rows
 from backroom.session import job_dir, new_dir
 from backroom.sources.readers import read_table
 
@@ -213,15 +213,15 @@ def overdue_reminders(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, log_p
 
 
 def loan_turnaround(spark: SparkSession, base: str) -> DataFrame:
-    """Per equipment type: returned loans, mean hours from allocation to return,
-    and the share of them that came back late. Loans of unknown items or types
-    form a group without a name; loans returned before they began are left out."""
-    types = _t(spark, base, "equipment").join(_t(spark, base, "equipment_types"), "type_id").select("equipment_id", "type_name")
-    done = _t(spark, base, "allocations").filter(F.col("returned_at") >= F.col("allocated_at"))
-    seconds = F.unix_seconds("returned_at") - F.unix_seconds("allocated_at")
-    return done.join(types, "equipment_id", "left").groupBy("type_name").agg(
-        F.count(F.lit(1)).alias("returned_loans"), (F.sum(seconds) / F.count(F.lit(1)) / 3600).alias("mean_hours"),
-        (F.count_if(F.col("returned_at") > F.col("expected_return_at")) / F.count(F.lit(1))).alias("late_share"))
+    """Per equipment type: returned loans, mean days from allocation to return, and
+    the share of them that came back late. Loans of unknown items form a group
+    without a type; a return before the allocation counts as negative time."""
+    done = _t(spark, base, "allocations").filter(F.col("returned_at").isNotNull())
+    held = F.timestamp_diff("MICROSECOND", F.col("allocated_at"), F.col("returned_at"))
+    late = F.count_if(F.col("returned_at") > F.col("expected_return_at"))
+    by_type = done.join(_t(spark, base, "equipment").select("equipment_id", "type_id"), "equipment_id", "left").groupBy("type_id").agg(
+        F.count(F.lit(1)).alias("returned_loans"), (F.avg(held) / 86_400_000_000).alias("avg_days"), (late / F.count(F.lit(1))).alias("overdue_share"))
+    return by_type.join(_t(spark, base, "equipment_types"), "type_id", "left").select("type_id", "type_name", "returned_loans", "avg_days", "overdue_share")
 
 
 def allocation_events(spark: SparkSession, base: str) -> DataFrame:
@@ -279,6 +279,26 @@ def register_employees(spark: SparkSession, base: str, out: str | None = None) -
     return res
 
 
+def update_employees(spark: SparkSession, base: str, changes: DataFrame, out: str | None = None) -> DataFrame:
+    """A feed of new names and e-mails applied to the employees, in order of
+    timestamp, partition and offset. Writes the new employees and the changes for
+    unknown ones; returns the employees, with ``updated``."""
+    out = _out(spark, out, "employee-updates")
+    employees, unknown = update_rows(_t(spark, base, "employees"), changes, "employee_id", ["timestamp", "partition", "offset"], ["name", "email"])
+    employees.write.parquet(f"{out}/employees")
+    unknown.write.parquet(f"{out}/unknown")
+    return spark.read.parquet(f"{out}/employees")
+
+
+def equipment_status_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Equipment whose status contradicts its number of open loans."""
+    open_loans = _t(spark, base, "allocations").filter(F.col("returned_at").isNull()).groupBy("equipment_id").agg(F.count(F.lit(1)).alias("open_loans"))
+    items = _t(spark, base, "equipment").join(open_loans, "equipment_id", "left").select(
+        "equipment_id", "serial_number", "status", F.coalesce("open_loans", F.lit(0)).alias("open_loans"))
+    n, status = F.col("open_loans"), F.col("status")
+    return items.filter((n > 1) | ((n > 0) & (status == "AVAILABLE")) | ((n == 0) & (status == "ALLOCATED")))
+
+
 def validate_api_requests(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Routes every request, writes each route's valid requests as a typed
     table and the rest to a quarantine with the reason."""

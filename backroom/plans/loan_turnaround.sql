@@ -1,7 +1,7 @@
--- Per equipment type: returned loans, mean hours until return, share returned late.
-SELECT t.type_name, count(*) AS returned_loans,
-       sum(date_diff('second', date_trunc('second', a.allocated_at), date_trunc('second', a.returned_at))) / count(*) / 3600 AS mean_hours,
-       count(*) FILTER (a.returned_at > a.expected_return_at) / count(*) AS late_share
+-- Per equipment type: returned loans, mean days until return, share returned late.
+SELECT e.type_id, any_value(y.type_name) AS type_name, count(*) AS returned_loans,
+       avg(epoch_us(a.returned_at) - epoch_us(a.allocated_at)) / 86400000000 AS avg_days,
+       count(*) FILTER (a.returned_at > a.expected_return_at) / count(*) AS overdue_share
 FROM allocations a
-LEFT JOIN (SELECT e.equipment_id, y.type_name FROM equipment e JOIN equipment_types y USING (type_id)) t USING (equipment_id)
-WHERE a.returned_at >= a.allocated_at GROUP BY t.type_name
+LEFT JOIN equipment e USING (equipment_id) LEFT JOIN equipment_types y USING (type_id)
+WHERE a.returned_at IS NOT NULL GROUP BY e.type_id

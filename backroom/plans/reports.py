@@ -7,11 +7,13 @@ folder. Every job returns its result as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from backroom.operators import reports as R
-from backroom.session import job_dir, new_dir
+from backroom.session import committed, job_dir, new_dir
 from backroom.sources.readers import scan_csv_header, scan_text
 from backroom.sources.writers import (write_csv, write_json, write_multi_format,
                                       write_parquet, write_partitioned)
@@ -21,6 +23,27 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
     return new_dir(spark, out, name)
 
 
+def export_matching_logs(logs: DataFrame, needle: str = "999", place: str | None = None) -> DataFrame:
+    """The rows of ``logs`` (log) that contain ``needle``, as at most two text files.
+
+    Every run writes a new version below ``place`` that counts once it is complete,
+    so readers of ``latest_export`` find the earlier export until then. The rows are
+    counted as they are written; ``matches`` beside the text holds their number."""
+    spark = logs.sparkSession
+    place = (place or job_dir(spark, "matching-logs")).rstrip("/")
+    found = Observation()
+    few = R.filter_contains(logs.select("log"), needle, "log").observe(found, F.count(F.lit(1)).alias("matches"))
+    folder = f"{place}/version={len(committed(spark, f'{place}/version=*/text')) + 1:08d}-{uuid.uuid4().hex[:8]}"
+    few.repartition(2).write.text(f"{folder}/text")  # the log is filtered by many tasks, written by two
+    spark.createDataFrame([(found.get["matches"],)], "matches long").write.parquet(f"{folder}/matches")
+    return latest_export(spark, place)
+
+
+def latest_export(spark: SparkSession, place: str) -> DataFrame:
+    """The newest complete export below ``place``."""
+    return spark.read.text(committed(spark, f"{place.rstrip('/')}/version=*/text")[-1]).select(F.col("value").alias("log"))
+
+
 def sales_per_store(sales: DataFrame, out: str | None = None) -> DataFrame:
     """Total amount per store, written as Parquet (overwriting)."""
     out = _out(sales.sparkSession, out, "sales-per-store")

@@ -15,11 +15,15 @@ from backroom.operators import equipment as EQ
 from backroom.operators import events as EV
 from backroom.operators import requests as Q
 from backroom.operators import reservations as RS
+from backroom.operators.relational import update_rows
 from backroom.session import job_dir, new_dir
 from backroom.sources.readers import read_table
 
 REMINDER_AS_OF = dt.datetime(2024, 3, 15, 8, 45, tzinfo=dt.timezone.utc)
 RELEASE_AS_OF = dt.datetime(2024, 3, 15, 9, 0, tzinfo=dt.timezone.utc)
+OPEN_FROM = RELEASE_AS_OF
+OPEN_UNTIL = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
+ROOM_NOT_FOUND = "RoomNotFound"
 
 
 def _t(spark, base, name):
@@ -140,14 +144,13 @@ def auto_release_meetings(spark: SparkSession, base: str, as_of=RELEASE_AS_OF, o
 
 
 def room_utilization(spark: SparkSession, base: str) -> DataFrame:
-    """Reserved minutes per room, day (UTC) and status. A reservation counts for
+    """Booked minutes per room, day (UTC) and status. A reservation counts for
     each day it touches; those that don't end after their start don't count."""
     r = _t(spark, base, "reservations").filter(F.col("start_time") < F.col("end_time"))
     last = F.to_date(F.col("end_time") - F.expr("INTERVAL 1 MICROSECOND"))
     days = r.select("room_id", "status", "start_time", "end_time", F.explode(F.sequence(F.to_date("start_time"), last)).alias("day"))
-    seconds = (F.unix_seconds(F.least("end_time", F.date_add("day", 1).cast("timestamp")))
-               - F.unix_seconds(F.greatest("start_time", F.col("day").cast("timestamp"))))
-    return days.groupBy("room_id", "day", "status").agg((F.sum(seconds) / 60).alias("minutes"))
+    part = F.timestamp_diff("MICROSECOND", F.greatest("start_time", F.col("day").cast("timestamp")), F.least("end_time", F.date_add("day", 1).cast("timestamp")))
+    return days.groupBy("room_id", "day", "status").agg((F.sum(part) / 60_000_000).alias("booked_minutes"))
 
 
 def reservation_events(spark: SparkSession, base: str) -> DataFrame:
@@ -168,6 +171,25 @@ def register_meeting_rooms(spark: SparkSession, base: str, out: str | None = Non
     return res.select("request_seq", "room_name", "reject_reason", "room_id")
 
 
+def update_meeting_rooms(spark: SparkSession, base: str, changes: DataFrame, out: str | None = None) -> DataFrame:
+    """Room updates applied in order of ``request_seq``. ``changes`` gives all five
+    values of a room but its name, which stays. Writes the new rooms and the
+    requests for rooms that don't exist; returns the rooms, with ``updated``."""
+    out = _out(spark, out, "room-updates")
+    rooms, unknown = update_rows(_t(spark, base, "rooms"), changes, "room_id", ["request_seq"],
+                                 ["floor", "capacity", "has_projector", "has_whiteboard", "status"])
+    rooms.write.parquet(f"{out}/rooms")
+    unknown.withColumn("reject_reason", F.lit(ROOM_NOT_FOUND)).write.parquet(f"{out}/rejected")
+    return spark.read.parquet(f"{out}/rooms")
+
+
+def open_room_times(spark: SparkSession, base: str, start=OPEN_FROM, end=OPEN_UNTIL) -> DataFrame:
+    """When each AVAILABLE room is free between ``start`` and ``end``."""
+    rooms = _t(spark, base, "rooms").filter(F.col("status") == "AVAILABLE").select("room_id", "room_name")
+    booked = _t(spark, base, "reservations").filter(F.col("status") == "BOOKED")
+    return RS.free_times(rooms, booked, F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp"))
+
+
 def flatten_requirements(spark: SparkSession, base: str, sep: str = ", ") -> DataFrame:
     """One labelled row per listed requirement (``id : item``)."""
     res = _t(spark, base, "reservations").filter(F.col("special_requirements").isNotNull())

@@ -1,9 +1,9 @@
--- Rejected trips per first failed rule and start day (null if the time is unreadable).
-SELECT CASE WHEN distanceKm IS NULL OR distanceKm <= 0 THEN 'NonPositiveDistance'
-            WHEN fareAmount IS NULL OR fareAmount < 0 THEN 'NegativeFare'
-            WHEN st IS NULL OR et IS NULL THEN 'UnparsableTime'
-            WHEN st >= et THEN 'EndNotAfterStart' END AS reject_reason,
-       CAST(st AS DATE) AS day, count(*) AS trips
+-- Rejected trips per start day (null if the time is unreadable) and first failed rule.
+SELECT CAST(st AS DATE) AS tripDate,
+       CASE WHEN distanceKm IS NULL OR distanceKm <= 0 THEN 'distanceKm > 0'
+            WHEN fareAmount IS NULL OR fareAmount < 0 THEN 'fareAmount >= 0'
+            WHEN st IS NULL OR et IS NULL OR st >= et THEN 'startTime < endTime' END AS failed_rule,
+       count(*) AS rejected_trips
 FROM (
   SELECT distanceKm, fareAmount,
     CASE WHEN regexp_full_match(startTime, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?')
@@ -11,4 +11,4 @@ FROM (
     CASE WHEN regexp_full_match(endTime, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?')
          THEN try_cast(endTime AS TIMESTAMP) END AS et
   FROM trips) t
-GROUP BY 1, 2 HAVING reject_reason IS NOT NULL
+GROUP BY 1, 2 HAVING failed_rule IS NOT NULL
