@@ -172,44 +172,35 @@ def overdue(allocations: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 LOG_SCHEMA = "allocation_id bigint, notified_at timestamp, last_reminder_at timestamp"
 
 
-def overdue_reminders_step(allocations: DataFrame, log: DataFrame, as_of=DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
-    """Reminders due at ``as_of`` and the reminder log after sending them.
+def due_reminders(allocations: DataFrame, log: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Reminders due at ``as_of``, each with its loan's row in the reminder log
+    after sending (notified_at, last_reminder_at).
 
     A loan is reminded when it has no log row, or when its last reminder (or
-    first notice) is at least 24 hours old. The new log is the old one with
-    reminded loans inserted or restamped.
+    first notice) is at least 24 hours old.
     """
     t = _ts(as_of)
-    od = overdue(allocations, as_of)
-    j = od.join(log.withColumn("_logged", F.lit(True)), "allocation_id", "left")
-    last = F.coalesce(F.col("last_reminder_at"), F.col("notified_at"))
-    due = F.col("_logged").isNull() | (F.timestamp_diff("SECOND", last, t) >= 86400)
-    reminders = j.filter(due).select("allocation_id", "employee_id", "days_overdue",
-                                     F.col("_logged").isNull().alias("first_reminder"), "equipment_id", "expected_return_at")
-    sent = reminders.select("allocation_id", "first_reminder")
-    new_log = (log.join(sent, "allocation_id", "full_outer")
-               .select("allocation_id",
-                       F.when(F.col("first_reminder").eqNullSafe(True), t)
-                       .otherwise(F.col("notified_at")).alias("notified_at"),
-                       F.when(F.col("first_reminder").eqNullSafe(False), t)
-                       .otherwise(F.col("last_reminder_at")).alias("last_reminder_at")))
-    return reminders, new_log
+    known = log.select("allocation_id", "notified_at", F.coalesce("last_reminder_at", "notified_at").alias("_last"), F.lit(True).alias("_logged"))
+    first = F.col("_logged").isNull()
+    return (overdue(allocations, as_of).join(known, "allocation_id", "left")
+            .filter(first | (F.timestamp_diff("SECOND", F.col("_last"), t) >= 86400))
+            .select("allocation_id", "employee_id", "days_overdue", first.alias("first_reminder"), "equipment_id", "expected_return_at",
+                    F.when(first, t).otherwise(F.col("notified_at")).alias("notified_at"), F.when(~first, t).alias("last_reminder_at")))
 
 
 def overdue_reminders(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, log_path: str | None = None,
                       out: str | None = None) -> DataFrame:
     """One reminder run: reads the log at ``log_path`` (empty when absent),
-    writes reminders, an AllocationOverdueEvent for each and the new log under
-    ``out``. Rerunning with the
-    previous run's log reminds nobody at the same instant."""
+    writes reminders, an AllocationOverdueEvent for each and, from the reminders as
+    written, the new log under ``out``. Rerunning with the previous run's log
+    reminds nobody at the same instant."""
     out = _out(spark, out, "overdue-reminders")
     log = spark.read.schema(LOG_SCHEMA).parquet(log_path) if log_path else spark.createDataFrame([], LOG_SCHEMA)
-    reminders, new_log = overdue_reminders_step(_t(spark, base, "allocations"), log, as_of)
-    reminders.write.parquet(f"{out}/reminders")
-    new_log.write.parquet(f"{out}/log")
+    due_reminders(_t(spark, base, "allocations"), log, as_of).write.parquet(f"{out}/reminders")
     reminders = spark.read.parquet(f"{out}/reminders")
+    log.join(reminders, "allocation_id", "left_anti").unionByName(reminders.select(log.columns)).write.parquet(f"{out}/log")
     EV.overdue_events(reminders, *(_t(spark, base, t) for t in ("employees", "equipment", "equipment_types"))).write.parquet(f"{out}/events")
-    return reminders.drop("equipment_id", "expected_return_at")
+    return reminders.select("allocation_id", "employee_id", "days_overdue", "first_reminder")
 
 
 def loan_turnaround(spark: SparkSession, base: str) -> DataFrame:
@@ -325,19 +316,3 @@ def validate_api_requests(spark: SparkSession, base: str, out: str | None = None
         part.select("request_seq", "received_at", "target_id", *[n for n, _ in route_fields]) \
             .write.parquet(f"{out}/valid/{route}")
     return res
-
-
-def run_overdue_reminders(spark: SparkSession, base: str, out: str, interval: str = "5 minutes"):
-    """Reminds overdue loans every ``interval``; each run reads the newest
-    reminder log, writes its reminders and the next log version."""
-    from backroom.streaming.jobs import write_batch
-    from backroom.streaming.timers import latest_version, run_every
-
-    def rule(as_of, batch_id):
-        prev = latest_version(spark, f"{out}/log", batch_id)
-        log = (spark.read.schema(LOG_SCHEMA).parquet(prev) if prev else spark.createDataFrame([], LOG_SCHEMA))
-        reminders, new_log = overdue_reminders_step(_t(spark, base, "allocations"), log, as_of)
-        write_batch(reminders, f"{out}/reminders", batch_id)
-        write_batch(new_log, f"{out}/log", batch_id)
-
-    return run_every(spark, interval, f"{out}/checkpoint", f"{out}/state", rule)

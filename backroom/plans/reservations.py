@@ -240,45 +240,3 @@ def pair_types_by_length(spark: SparkSession, base: str) -> DataFrame:
     from backroom.operators.relational import pair_by_length
     t = _t(spark, base, "equipment_types")
     return pair_by_length(t, t, "type_name")
-
-
-SENT_SCHEMA = "reservationId bigint, startTime timestamp"
-
-
-def run_meeting_reminders(spark: SparkSession, base: str, out: str, interval: str = "1 minute"):
-    """Sends meeting reminders every ``interval``. The reminder window
-    includes both ends, so a meeting can match two ticks; a sent-log of
-    (reservation, start time) makes each meeting reminded once."""
-    from backroom.streaming.jobs import latest_batch, write_batch
-    from backroom.streaming.timers import latest_version, run_every
-
-    def rule(as_of, batch_id):
-        prev = latest_version(spark, f"{out}/sent", batch_id)
-        sent = spark.read.schema(SENT_SCHEMA).parquet(prev) if prev else spark.createDataFrame([], SENT_SCHEMA)
-        due = RS.meeting_reminders(_details(spark, base), F.lit(as_of).cast("timestamp"))
-        new = due.join(sent, ["reservationId", "startTime"], "left_anti")
-        write_batch(new, f"{out}/reminders", batch_id)
-        write_batch(sent.unionByName(new.select("reservationId", "startTime")), f"{out}/sent", batch_id)
-
-    return run_every(spark, interval, f"{out}/checkpoint", f"{out}/state", rule)
-
-
-def run_auto_release(spark: SparkSession, base: str, out: str, interval: str = "2 minutes"):
-    """Releases unoccupied meetings every ``interval``; each run starts from
-    the newest snapshot, so released meetings are not released again."""
-    from backroom.streaming.jobs import latest_batch, write_batch
-    from backroom.streaming.timers import latest_version, run_every
-
-    def rule(as_of, batch_id):
-        prev = latest_version(spark, f"{out}/reservations", batch_id)
-        res = spark.read.parquet(prev) if prev else _t(spark, base, "reservations")
-        details = EV.reservation_details(res, _t(spark, base, "employees"), _t(spark, base, "rooms"))
-        released = RS.auto_release(details, F.lit(as_of).cast("timestamp"))
-        write_batch(released, f"{out}/released", batch_id)
-        done = spark.read.parquet(latest_batch(spark, f"{out}/released")).select(
-            "reservation_id", F.lit(True).alias("_rel"))
-        write_batch(res.join(done, "reservation_id", "left").withColumn(
-            "status", F.when(F.col("_rel"), F.lit("AUTO_RELEASED")).otherwise(F.col("status"))).drop("_rel"),
-            f"{out}/reservations", batch_id)
-
-    return run_every(spark, interval, f"{out}/checkpoint", f"{out}/state", rule)

@@ -4,7 +4,7 @@ A rate stream ticks at the rule's interval and each micro-batch runs the
 rule once with ``as_of`` set to the tick's time. The instant is recorded
 under ``state/as_of/batch=<id>`` before the rule runs, so if the job stops
 and the batch is replayed from the checkpoint, the replay uses the same
-instant; outputs are written once per batch (see ``jobs.write_batch``), so
+instant; outputs are written once per batch (see ``changelog.write_once``), so
 nothing is lost and nothing is sent twice.
 """
 
@@ -31,16 +31,6 @@ def batch_instant(spark: SparkSession, state: str, batch_id: int) -> dt.datetime
     return now
 
 
-def latest_version(spark: SparkSession, folder: str, before: int):
-    """The newest completed ``batch=<id>`` output with id < ``before``, or
-    None when there is none yet."""
-    done = [p for p in committed(spark, f"{folder}/batch=*/attempt=*")
-            if int(p.split("batch=")[1].split("/")[0]) < before]
-    if not done:
-        return None
-    return max(done, key=lambda p: int(p.split("batch=")[1].split("/")[0]))
-
-
 def run_every(spark: SparkSession, interval: str, checkpoint: str, state: str, rule):
     """Runs ``rule(as_of, batch_id)`` once per tick of ``interval``."""
     ticks = rate_source(spark, 1)

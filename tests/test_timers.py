@@ -5,8 +5,7 @@ import time
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from backroom.plans import equipment as EQP
-from backroom.plans import reservations as RSP
+from backroom.plans import notices
 
 
 def _run(query, batches=3, limit=120):
@@ -20,7 +19,7 @@ def _run(query, batches=3, limit=120):
 
 
 def test_overdue_reminders_repeat_daily_not_per_tick(spark, small, tmp_out):
-    q = EQP.run_overdue_reminders(spark, small, tmp_out, interval="1 second")
+    q = notices.run_rule(spark, small, tmp_out, "overdue", interval="1 second")
     _run(q)
     sent = spark.read.parquet(f"{tmp_out}/reminders")
     loans = pq.read_table(f"{small}/allocations.parquet").to_pylist()
@@ -30,8 +29,9 @@ def test_overdue_reminders_repeat_daily_not_per_tick(spark, small, tmp_out):
 
 
 def test_auto_release_releases_once(spark, small, tmp_out):
-    q = RSP.run_auto_release(spark, small, tmp_out, interval="1 second")
+    q = notices.run_rule(spark, small, tmp_out, "release", interval="1 second")
     _run(q)
     released = spark.read.parquet(f"{tmp_out}/released")
     ids = [r.reservation_id for r in released.select("reservation_id").collect()]
     assert len(ids) == len(set(ids))
+    assert spark.read.parquet(f"{tmp_out}/events").count() == len(ids) > 0
