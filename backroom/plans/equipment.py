@@ -111,20 +111,27 @@ def apply_equipment_requests(spark: SparkSession, base: str, out: str | None = N
                              state: str | None = None) -> DataFrame:
     """All allocation, return and status requests replayed together. With
     ``state``, a rerun resumes after the last request a previous run
-    applied, from the equipment and loan snapshots it left."""
+    applied, from the equipment and loan snapshots it left. The request log is
+    parsed once, into the typed tables ``requests/*``; ``outcome`` has the verdict
+    on every allocation."""
     from backroom.operators.resume import commit, resume_inputs
     out = _out(spark, out, "equipment-replay")
     api, emp = _t(spark, base, "api_requests"), _t(spark, base, "employees")
     api, snaps = resume_inputs(spark, state, api, {"equipment": _t(spark, base, "equipment"),
                                                    "allocations": _t(spark, base, "allocations")})
     eq, alloc = snaps["equipment"], snaps["allocations"]
-    allocs = EQ.allocation_requests(api, emp, eq)
-    rets = EQ.return_requests(api, alloc)
-    sts = EQ.status_requests(api, eq)
+
+    def stored(df, name):
+        df.write.parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    allocs = stored(EQ.allocation_requests(api, emp, eq), "requests/allocate")
+    rets = stored(EQ.return_requests(api, alloc), "requests/return")
+    sts = stored(EQ.status_requests(api, eq), "requests/status")
     outcome, items = EQ.replay(eq, allocs=allocs, returns=rets, statuses=sts)
     id_base = _loan_id_base(spark, base)
-    outcome = outcome.withColumn("allocation_id", F.when(F.col("reject_reason").isNull(),
-                                                         F.lit(id_base) + F.col("request_seq")).cast("bigint"))
+    outcome = stored(outcome.withColumn("allocation_id", F.when(F.col("reject_reason").isNull(),
+                                                                F.lit(id_base) + F.col("request_seq")).cast("bigint")), "outcome")
     rejected = (outcome.filter(F.col("reject_reason").isNotNull()).select("request_seq", "reject_reason")
                 .unionByName(rets.filter(F.col("reject_reason").isNotNull()).select("request_seq", "reject_reason"))
                 .unionByName(sts.filter(F.col("reject_reason").isNotNull()).select("request_seq", "reject_reason")))

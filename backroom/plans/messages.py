@@ -23,6 +23,8 @@ from backroom.streaming.topics import read_topic
 DUMP = "broker_messages"
 ROOM_SERVICE_MAIL = "roomservice@corp.invalid"
 ADMIN_MAIL = "admin@corp.invalid"
+INVENTORY_MAIL = "inventory@corp.invalid"
+MAINTENANCE_MAIL = "maintenance@corp.invalid"
 
 
 def _t(spark, base, name):
@@ -121,8 +123,7 @@ def notification_outbox(spark: SparkSession, base: str, out: str | None = None,
     out = _state_out(spark, out, "outbox")
     J.await_done(J.notification_outbox(_stream(spark, base, "notifications"), f"{out}/outbox",
                                        f"{out}/quarantine", f"{out}/checkpoint", available_now=available_now))
-    return spark.read.schema(OUTBOX_SCHEMA).option("basePath", f"{out}/outbox").parquet(f"{out}/outbox").select(
-        "partition", "offset", "audience", "recipient", "subject", "body")
+    return J.all_batches(spark, f"{out}/outbox", OUTBOX_SCHEMA)
 
 
 def booking_to_outbox(spark: SparkSession, base: str, room_service_mail: str = ROOM_SERVICE_MAIL,
@@ -152,6 +153,26 @@ def booking_to_outbox(spark: SparkSession, base: str, room_service_mail: str = R
     return spark.read.parquet(f"{out}/outbox")
 
 
+def loans_to_outbox(spark: SparkSession, base: str, inventory_mail: str | None = INVENTORY_MAIL,
+                    maintenance_mail: str | None = MAINTENANCE_MAIL, out: str | None = None) -> DataFrame:
+    """End to end: the loan requests are replayed, and every accepted allocation
+    and return becomes an event, a message and mails in an outbox. Returned items
+    go to the inventory, damaged ones to maintenance. An address of None gives no
+    mail."""
+    from backroom.plans.equipment import apply_equipment_requests
+    from backroom.plans.notices import send_mails
+    out = _out(spark, out, "loans-outbox")
+    apply_equipment_requests(spark, base, f"{out}/replay")
+    given, returned = (spark.read.parquet(f"{out}/replay/{t}").filter(F.col("reject_reason").isNull()) for t in ("outcome", "requests/return"))
+    loans, details = spark.read.parquet(f"{out}/replay/allocations"), [_t(spark, base, t) for t in ("employees", "equipment", "equipment_types")]
+    events = [EV.allocation_events(loans.join(requests.select("allocation_id"), "allocation_id", "left_semi"), *details, kinds=(kind,))
+              .join(requests.select("allocation_id", F.col("request_seq").alias("sourceId"), notes.alias("notes")), "allocation_id")
+              for requests, kind, notes in ((given, "created", F.lit(None).cast("string")), (returned, "returned", F.col("notes")))]
+    events = events[0].unionByName(events[1]).withColumn("occurrence", F.col("event_time"))
+    mails = send_mails(events, out, 0, {"inventory": inventory_mail, "maintenance": maintenance_mail})
+    return mails.select(F.col("source_id").alias("request_seq"), "event", "audience", "recipient", "subject", "body")
+
+
 def encode_reservation_messages(spark: SparkSession, base: str, out: str | None = None,
                                 room_service_mail: str = ROOM_SERVICE_MAIL, admin_mail: str = ADMIN_MAIL,
                                 fmt: str = "parquet", options: dict | None = None) -> DataFrame:

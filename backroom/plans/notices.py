@@ -24,8 +24,7 @@ from backroom.sources.readers import read_table
 from backroom.streaming.changelog import ChangeLog, write_once
 from backroom.streaming.timers import run_every
 
-INVENTORY_MAIL = "inventory@corp.invalid"
-ROOM_SERVICE_MAIL = "roomservice@corp.invalid"
+ADDRESSES = {"inventory": "inventory@corp.invalid", "room_service": "roomservice@corp.invalid"}
 
 
 def _tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
@@ -74,12 +73,13 @@ def release_meetings(spark: SparkSession, base: str, out: str, as_of: dt.datetim
     return EV.auto_release_events(released).withColumns({"sourceId": F.col("reservationId"), "occurrence": F.col("startTime")})
 
 
-def send_mails(events: DataFrame, out: str, tick: int) -> DataFrame:
+def send_mails(events: DataFrame, out: str, tick: int, addresses: dict[str, str | None]) -> DataFrame:
     """Publishes ``events`` as messages, consumes them and appends the mails of
-    valid ones to the outbox; others are quarantined. A mail's id names the event,
+    valid ones to the outbox; others are quarantined. ``addresses`` has the mail
+    address of each audience but employees. A mail's id names the event,
     what it is about, when it happened and the audience, so a message that arrives
     twice gives one mail."""
-    info = F.struct(F.lit(INVENTORY_MAIL).alias("inventoryMail"), F.lit(ROOM_SERVICE_MAIL).alias("roomServiceMail"))
+    info = F.struct(*[F.lit(mail).cast("string").alias(N.AUDIENCE_FIELDS[audience]) for audience, mail in addresses.items()])
     messages = N.encode_events(events.withColumn("additionalInfo", info)).withColumn("value", F.col("value").cast("binary"))
     topic = write_once(messages, f"{out}/topic/tick={tick}")
     checked = N.validate(topic.withColumns({"partition": F.lit(0), "offset": F.monotonically_increasing_id()}))
@@ -101,7 +101,7 @@ def run_tick(spark: SparkSession, base: str, out: str, as_of: dt.datetime, tick:
     events = parts[0]
     for part in parts[1:]:
         events = events.unionByName(part, allowMissingColumns=True)
-    return send_mails(write_once(events, f"{out}/events/tick={tick}"), out, tick)
+    return send_mails(write_once(events, f"{out}/events/tick={tick}"), out, tick, ADDRESSES)
 
 
 def scheduled_notices(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF, out: str | None = None) -> DataFrame:

@@ -92,3 +92,29 @@ def test_change_log_merges_days(spark, tmp_out):
 def test_unknown_rule(spark, small, tmp_out):
     with pytest.raises(KeyError):
         notices.run_rule(spark, small, tmp_out, "holidays")
+
+
+def test_loans_reach_the_outbox(spark, base, tmp_out):
+    from backroom.plans.messages import loans_to_outbox
+    mails = loans_to_outbox(spark, base, out=f"{tmp_out}/o").collect()
+    read = lambda t: spark.read.parquet(f"{tmp_out}/o/replay/{t}").filter("reject_reason is null")
+    items = spark.read.parquet(f"{base}/equipment.parquet").join(spark.read.parquet(f"{base}/equipment_types.parquet"), "type_id")
+    serial = {r.equipment_id: r.serial_number for r in items.collect()}
+    people = {r.employee_id: r.email for r in spark.read.parquet(f"{base}/employees.parquet").collect()}
+    loans = {r.allocation_id: r for r in spark.read.parquet(f"{base}/allocations.parquet").collect()}
+    want = {}
+    for r in read("outcome").collect():
+        if r.equipment_id in serial:
+            want[r.request_seq, "employee"] = people[r.employee_id], serial[r.equipment_id], r.received_at, ""
+            want[r.request_seq, "inventory"] = "inventory@corp.invalid", serial[r.equipment_id], r.received_at, ""
+    for r in read("requests/return").collect():
+        if r.equipment_id in serial and loans[r.allocation_id].employee_id in people:
+            audience = "inventory" if r.condition == "GOOD" else "maintenance"
+            want[r.request_seq, audience] = f"{audience}@corp.invalid", serial[r.equipment_id], r.received_at, r.notes or "No notes provided"
+    assert {(r.request_seq, r.audience) for r in mails} == want.keys() and len(mails) == len(want) and {a for _, a in want} == {"employee", "inventory", "maintenance"}
+    for r in mails:
+        recipient, number, at, notes = want[r.request_seq, r.audience]
+        local = (at + dt.timedelta(hours=5, minutes=30)).strftime("%d-%b-%Y %I:%M %p")
+        assert r.recipient == recipient and html.escape(number) in r.body and local in r.body and html.escape(notes) in r.body.replace("&#39;", "&#x27;")
+    silent = loans_to_outbox(spark, base, inventory_mail=None, out=f"{tmp_out}/s")
+    assert silent.count() == sum(a != "inventory" for _, a in want)
