@@ -27,6 +27,7 @@ SURE = 4.5  # standard errors between a marker word's rate and the label's
 #: Characters whose share of a text tells prose from tables, markup and junk.
 SHAPES = {"symbols": r"[#*$%&<>]", "bars": r"\|", "capitals": r"\p{Lu}", "digits": r"\d", "marks": r"[!?]", "stops": r"[.,;:]", "other": r"[^\p{L}\s]"}
 LABELS = ("poor", "toxic")
+SLICE_BYTES = T.SLICE_BYTES // 2  # of text measured at once
 
 
 @dataclass
@@ -118,7 +119,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Mode
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some in T.slices(batch, "text"):
+            for some in T.slices(batch, "text", SLICE_BYTES):
                 ends, codes, values = word_set(some.column("text"))
                 pairs = np.unique(T.row_of(ends) << 32 | codes)
                 row, code = pairs >> 32, pairs & 0xFFFFFFFF
@@ -139,7 +140,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Mode
 
         def measure(batches: Iterator[pa.RecordBatch], markers=markers, odds=odds) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for some in T.slices(batch, "text"):
+                for some in T.slices(batch, "text", SLICE_BYTES):
                     found = features(some.column("text"), markers, odds)
                     yield pa.record_batch({"x": pa.array(found.tolist(), pa.list_(pa.float64())), **{k: some.column(k) for k in LABELS}})
 
@@ -159,7 +160,7 @@ def evidence(docs: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some in T.slices(batch, "text"):
+            for some in T.slices(batch, "text", SLICE_BYTES):
                 x = (features(some.column("text"), model.words, model.odds) - model.centre) / model.scale
                 z = np.clip(x @ model.weights[:-1] + model.weights[-1], -30, 30)
                 yield pa.record_batch([*(some.column(c) for c in ("uid", "doc_id", "host", "path")), *map(pa.array, z.T)], ["uid", "doc_id", "host", "path", *LABELS])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,14 @@ def number_rows(docs: DataFrame) -> DataFrame:
     return docs.sparkSession.read.parquet(folder)
 
 
+def give_back_memory() -> None:
+    """Returns freed memory to the system. Arrow and the C library would keep it,
+    and Spark keeps Python processes from task to task."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows whose text takes about ``most`` bytes (a
     longer single text makes a run of its own)."""
@@ -35,7 +44,7 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
         end = max(at + 1, int(np.searchsorted(size, done + most, side="right")))
         yield batch.slice(at, end - at)
         at = end
-        pa.default_memory_pool().release_unused()  # Arrow would hold on to the last run's buffers
+        give_back_memory()
 
 
 def filled(texts: pa.Array) -> pa.Array:
