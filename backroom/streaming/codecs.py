@@ -230,7 +230,7 @@ def _decode_events(values: pd.Series) -> pd.DataFrame:
 @pandas_udf(BinaryType())
 def _encode_events(user_id: pd.Series, action: pd.Series, value: pd.Series) -> pd.Series:
     return pd.Series([encode_user_event(None if pd.isna(u) else int(u), None if a is None else a,
-                                        None if pd.isna(v) else float(v))
+                                        float(v))
                       for u, a, v in zip(user_id, action, value)])
 
 
@@ -249,4 +249,5 @@ def decode_user_events(value: Column) -> Column:
 
 
 def encode_user_events(user_id: Column, action: Column, value: Column) -> Column:
-    return _encode_events(user_id, action, value)
+    """A null value is written as 0.0, which takes no bytes; NaN is written."""
+    return _encode_events(user_id, action, F.coalesce(value, F.lit(0.0)))

@@ -15,3 +15,10 @@ def test_nan_is_not_null(spark):
     events = [bytearray(codecs.encode_user_event(1, "view", x)) for x in (nan, 2.5)]
     got = spark.createDataFrame([(v,) for v in [*events, None]], "v binary").select(codecs.decode_user_events(F.col("v")).alias("e")).select("e.*").collect()
     assert math.isnan(got[0].value) and got[1].value == 2.5 and got[2].value is None and not got[2].ok
+
+
+def test_nan_is_written(spark):
+    rows = spark.createDataFrame([(1, "view", float("nan")), (2, "view", None), (3, "view", 0.5)], "u int, a string, v double").coalesce(1)
+    sent = rows.select(codecs.encode_user_events(F.col("u"), F.col("a"), F.col("v")).alias("m")).collect()
+    values = [codecs.decode_user_event(bytes(r.m))[2] for r in sent]
+    assert math.isnan(values[0]) and values[1:] == [None, 0.5]
