@@ -3,8 +3,8 @@
 Spark's own ``to_avro`` / ``from_protobuf`` need connector jars that a
 cluster may not ship, so the two small fixed schemas used by the jobs are
 encoded and decoded here, following the public Avro and Protocol Buffers
-wire specifications. The per-value functions are plain Python; the
-``*_udf`` wrappers run them over Arrow batches inside tasks.
+wire specifications. The column functions work on whole Arrow batches inside
+tasks; the functions for single messages state the formats plainly.
 """
 
 from __future__ import annotations
@@ -13,15 +13,19 @@ import sys
 
 import struct
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (BinaryType, BooleanType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
+from backroom.streaming import wire
+
 # Avro order record, field order and types: order_id long, customer_id long,
 # amount double, created_at string.
 ORDER_AVRO_FIELDS = [("order_id", "long"), ("customer_id", "long"), ("amount", "double"),
@@ -33,6 +37,7 @@ USER_EVENT_FIELDS = {1: ("userId", "int32"), 2: ("action", "string"), 3: ("value
 # Functions of this module run inside tasks; ship them with the task so
 # executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(wire)
 
 class DecodeError(ValueError):
     pass
@@ -187,51 +192,75 @@ USER_EVENT_TYPE = StructType([StructField("ok", BooleanType()), StructField("use
                               StructField("action", StringType()), StructField("value", DoubleType())])
 
 
-def _doubles(values: list) -> pd.Series:
-    """Doubles in which NaN stays apart from null."""
-    return pd.Series(pa.array(values, pa.float64()), dtype=pd.ArrowDtype(pa.float64()))
-
-
-@pandas_udf(AVRO_ORDER_TYPE)
-def _decode_orders(values: pd.Series) -> pd.DataFrame:
-    rows = []
-    for b in values:
-        if b is None:
-            rows.append((False, None, None, None, None))
-            continue
-        try:
-            rows.append((True, *decode_order_avro(bytes(b))))
-        except DecodeError:
-            rows.append((False, None, None, None, None))
-    return pd.DataFrame(rows, columns=["ok", "order_id", "customer_id", "amount", "created_at"]).astype(
-        {"order_id": "Int64", "customer_id": "Int64"}).assign(amount=_doubles([r[3] for r in rows]))
-
-
-@pandas_udf(BinaryType())
-def _encode_orders(order_id: pd.Series, customer_id: pd.Series, amount: pd.Series, created_at: pd.Series) -> pd.Series:
-    return pd.Series([encode_order_avro(a, b, c, d) for a, b, c, d in zip(order_id, customer_id, amount, created_at)])
-
-
-@pandas_udf(USER_EVENT_TYPE)
-def _decode_events(values: pd.Series) -> pd.DataFrame:
-    rows = []
-    for b in values:
-        if b is None:
-            rows.append((False, None, None, None))
-            continue
-        try:
-            rows.append((True, *decode_user_event(bytes(b))))
-        except DecodeError:
-            rows.append((False, None, None, None))
-    return pd.DataFrame(rows, columns=["ok", "userId", "action", "value"]).astype({"userId": "Int32"}).assign(
-        value=_doubles([r[3] for r in rows]))
-
-
-@pandas_udf(BinaryType())
-def _encode_events(user_id: pd.Series, action: pd.Series, value: pd.Series) -> pd.Series:
-    return pd.Series([encode_user_event(None if pd.isna(u) else int(u), None if a is None else a,
-                                        float(v))
-                      for u, a, v in zip(user_id, action, value)])
+def _structs(kind: StructType, ok: np.ndarray, columns: list[pa.Array]) -> pa.Array:
+    """``ok`` and the other fields, which are null in rows that aren't."""
+    types = to_arrow_schema(kind).types
+    fields = [wire.nulled(c, ~ok).cast(t) for c, t in zip(columns, types[1:], strict=True)]
+    return pa.StructArray.from_arrays([pa.array(ok), *fields], kind.names)
+
+
+@arrow_udf(AVRO_ORDER_TYPE)
+def _decode_orders(values: pa.Array) -> pa.Array:
+    read = wire.Reader(values)
+    rows = np.arange(len(values))
+    order, customer, amount, size = read.signed(rows), read.signed(rows), read.doubles(rows), read.signed(rows)
+    text = read.texts(rows, size)
+    return _structs(AVRO_ORDER_TYPE, read.ok & (read.at == read.end), [pa.array(order), pa.array(customer), pa.array(amount), text])
+
+
+@arrow_udf(BinaryType())
+def _encode_orders(order_id: pa.Array, customer_id: pa.Array, amount: pa.Array, created_at: pa.Array) -> pa.Array:
+    null = np.any([c.is_null().to_numpy(zero_copy_only=False) for c in (order_id, customer_id, amount, created_at)], axis=0)
+    order, customer, amount = (pc.fill_null(c, 0).to_numpy(zero_copy_only=False) for c in (order_id.cast(pa.int64()), customer_id.cast(pa.int64()), amount.cast(pa.float64())))
+    text = pc.fill_null(created_at, "")
+    size = pc.binary_length(text).to_numpy(zero_copy_only=False).astype(np.int64)
+    return wire.join([wire.signed_parts(order), wire.signed_parts(customer), wire.double_parts(amount), wire.signed_parts(size), text], null)
+
+
+@arrow_udf(USER_EVENT_TYPE)
+def _decode_events(values: pa.Array) -> pa.Array:
+    read = wire.Reader(values)
+    user, value = np.zeros(len(values), np.int64), np.zeros(len(values))
+    action = pa.array([""] * len(values))
+    while len(rows := np.flatnonzero(read.ok & (read.at < read.end))):  # the next field of every message
+        key = read.varints(rows)
+        field, kind = key >> np.uint64(3), key & np.uint64(7)
+        read.ok[rows[(field == 0) | ~np.isin(kind, [0, 1, 2, 5])]] = False
+        pick = lambda k: read.ok[rows] & (kind == k)
+        numbers, doubles, texts = pick(0), pick(1), pick(2)
+        number = read.varints(rows[numbers]).astype(np.uint32).view(np.int32)
+        user[rows[numbers][field[numbers] == 1]] = number[field[numbers] == 1]
+        double = read.doubles(rows[doubles])
+        value[rows[doubles][field[doubles] == 3]] = double[field[doubles] == 3]
+        size = read.varints(rows[texts])
+        size = np.where(size >> np.uint64(62), np.uint64(1 << 62), size).astype(np.int64)  # longer than any message
+        named = field[texts] == 2
+        if named.any():
+            place = rows[texts][named]
+            text, where = read.texts(place, size[named]), np.zeros(len(values), bool)
+            where[place] = True
+            action = pc.replace_with_mask(action, pa.array(where), text)
+        read.skip(rows[texts][~named], size[~named])
+        read.skip(rows[pick(5)], 4)
+    absent = lambda column, empty: wire.nulled(pa.array(column), empty)
+    return _structs(USER_EVENT_TYPE, read.ok, [absent(user, user == 0), pc.if_else(pc.equal(action, ""), None, action), absent(value, value == 0)])
+
+
+@arrow_udf(BinaryType())
+def _encode_events(user_id: pa.Array, action: pa.Array, value: pa.Array) -> pa.Array:
+    user, value = pc.fill_null(user_id.cast(pa.int64()), 0).to_numpy(zero_copy_only=False), pc.fill_null(value, 0.0).to_numpy(zero_copy_only=False)
+    text = pc.fill_null(action, "")
+    length = pc.binary_length(text).to_numpy(zero_copy_only=False).astype(np.int64)
+
+    def unless_default(part: tuple[np.ndarray, np.ndarray], given: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return part[0], np.where(given, part[1], 0)
+
+    def key(field: int, kind: int) -> tuple[np.ndarray, np.ndarray]:
+        return np.full((len(user), 1), field << 3 | kind, np.uint8), np.ones(len(user), np.int64)
+
+    return wire.join([unless_default(key(1, 0), user != 0), unless_default(wire.varint_parts(user.view(np.uint64)), user != 0),
+                      unless_default(key(2, 2), length > 0), unless_default(wire.varint_parts(length), length > 0), text,
+                      unless_default(key(3, 1), value != 0), unless_default(wire.double_parts(value), value != 0)])
 
 
 def decode_orders_avro(value: Column) -> Column:
