@@ -76,6 +76,16 @@ def order_high_water_mark(spark: SparkSession, base: str, cursor: int = 0) -> Da
     return R.order_high_water_mark(_t(spark, base, "shop_orders"), cursor)
 
 
+def sales_load_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """What the retail load leaves out, to be repaired."""
+    return R.unloaded_sales(*(read_table(spark, base, t) for t in ("shoppers", "shop_orders", "order_lines")))
+
+
+def customer_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each week's new shoppers who order again in the weeks after."""
+    return R.customer_retention(read_table(spark, base, "shop_orders"))
+
+
 def spend_per_customer(spark: SparkSession, base: str) -> DataFrame:
     return R.spend_per_customer(_t(spark, base, "shoppers"), _t(spark, base, "shop_orders"))
 

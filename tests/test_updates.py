@@ -90,3 +90,11 @@ def test_returned_loans_do_not_change_the_status_audit(spark, small, tmp_out):
     spark.createDataFrame(loans, "equipment_id long, returned_at long").write.parquet(f"{tmp_out}/allocations.parquet")
     got = equipment.equipment_status_audit(spark, tmp_out).select("equipment_id", "open_loans").collect()
     assert sorted(map(tuple, got)) == [(1, 1), (3, 0), (5, 2)]
+
+
+def test_loaded_and_rejected_lines_add_up(spark, odd):
+    from backroom.operators.retail import denormalize_sales, unloaded_sales
+    shoppers, orders, lines = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("shoppers", "shop_orders", "order_lines"))
+    rejects = unloaded_sales(shoppers, orders, lines)
+    assert rejects.filter("source = 'order_lines'").count() + denormalize_sales(shoppers, orders, lines).count() == lines.count()
+    assert {r.reason for r in rejects.select("reason").distinct().collect()} == {"OrderNotFound", "ShopperNotFound", "NoLines"}
