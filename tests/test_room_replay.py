@@ -1,7 +1,9 @@
 import datetime as dt
+import random
 
 import pytest
 
+from backroom.operators.reservations import BookedTimes
 from backroom.plans import reservations as P
 from tests.models import room_replay
 
@@ -12,6 +14,23 @@ def _utc(t):
     return t.astimezone(dt.timezone.utc) if t.tzinfo else t.replace(tzinfo=dt.timezone.utc)
 
 
+def test_booked_times_agree_with_a_search_of_all_intervals():
+    """Empty, reversed, repeated and very long intervals included."""
+    rng = random.Random(5)
+    for _ in range(300):
+        booked, held = BookedTimes(), {}
+        for rid in range(40):
+            start = rng.randrange(200)
+            held[rid] = (start, start + rng.choice([-30, 0, 1, 5, 5, 8, 150]))
+            booked.add(rid, *held[rid])
+            if rng.random() < 0.6:
+                gone = rng.choice(list(held))
+                booked.remove(gone, *held.pop(gone))
+            s = rng.randrange(200)
+            e, skip = s + rng.randrange(1, 20), rng.choice([None, *held])
+            assert booked.blocked(s, e, skip) == any(a < e and b > s for i, (a, b) in held.items() if i != skip)
+
+
 @pytest.mark.parametrize("which", ["base", "odd"])
 def test_bookings_match_sequential_model(spark, base, odd, which):
     folder = base if which == "base" else odd
