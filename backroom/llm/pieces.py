@@ -6,15 +6,18 @@ once for the whole corpus: their substrings are joined with the piece table,
 which gives the edges of a lattice, and a fold over the edges picks the path.
 For unigram models that is the Viterbi path. For byte-pair models the best merge
 is taken at each step, as the pieces' scores are merge ranks there, not log
-probabilities. Units too rare for that to pay are encoded by the SentencePiece
-library where they occur, with the same result.
+probabilities. Rare and very long units take the same path in the tasks where
+they occur, which look the edges up in the piece table as they reach them.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property, lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +31,9 @@ from backroom.session import job_dir
 
 SPACE = "▁"
 COMMON_SHARE = 1 / (1 << 20)  # least share of all units for one that the lattice encodes
-LONG = 200  # characters; the fold's time grows with the square of a unit's length
+LONG = 200  # characters; the time of a fold over all edges grows with the square of a unit's length
 UNKNOWN_COST = 1e6
+REMEMBERED = 1 << 18  # units; some 50 MB
 BREAKS = "\t\n\x0b\x0c"
 SEPARATORS = [chr(c) for c in range(0xFDD0, 0xFDF0)]  # code points that Unicode keeps out of texts
 
@@ -44,7 +48,6 @@ class Pieces:
     bytes_: list[int]
     unknown: int
     merges: bool
-    model: bytes = b""
 
     @classmethod
     def load(cls, path: str) -> Pieces:
@@ -54,10 +57,10 @@ class Pieces:
 
         model = sentencepiece_model_pb2.ModelProto()
         with open(path, "rb") as f:
-            model.ParseFromString(data := f.read())
+            model.ParseFromString(f.read())
         normal, byte = [p.piece if p.type in (1, 4) else None for p in model.pieces], {p.piece: i for i, p in enumerate(model.pieces) if p.type == 6}
         new = cls(normal, [p.score for p in model.pieces], [byte[f"<0x{b:02X}>"] for b in range(256)] if byte else [],
-                  next(i for i, p in enumerate(model.pieces) if p.type == 2), model.trainer_spec.model_type == 2, data)
+                  next(i for i, p in enumerate(model.pieces) if p.type == 2), model.trainer_spec.model_type == 2)
         if len(model.normalizer_spec.precompiled_charsmap) or model.normalizer_spec.remove_extra_whitespaces or any(
                 len(p) > 1 and (SPACE in p.lstrip(SPACE) or set(BREAKS) & set(p)) for p in normal if p):
             raise ValueError("the model changes texts, or has pieces that cross words")
@@ -70,7 +73,21 @@ class Pieces:
         for a, b in zip(cuts, cuts[1:], strict=False):
             i = id_of.get(chars[a:b])
             out += [i] if i is not None else [self.bytes_[x] for x in chars[a:b].encode()] if self.bytes_ else [self.unknown]
-        return np.array(out, "<u4").tobytes()
+        return struct.pack(f"<{len(out)}I", *out)
+
+    @cached_property
+    def encode(self) -> Callable[[str], bytes]:
+        """A function from a unit to its ids, for units without a row of their own.
+        It keeps its latest results, also from task to task of a Python process."""
+        id_of = {p: i for i, p in enumerate(self.texts) if p}
+        cost, longest = {p: -self.scores[i] for p, i in id_of.items()}, max(map(len, id_of))
+
+        @lru_cache(REMEMBERED)
+        def encode(unit: str) -> bytes:
+            chars = unit.replace(" ", SPACE)
+            return self.ids(chars, merged_cuts(chars, cost) if self.merges else viterbi_cuts(chars, cost, longest), id_of)
+
+        return encode
 
 
 def units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -117,14 +134,14 @@ def merged_path(edges: Column, length: Column) -> Column:
 
 
 def viterbi_path(edges: Column, length: Column) -> Column:
-    """Boundaries of the cheapest path; a character without a piece costs more
-    than any path of pieces."""
-    state = "array<struct<cost:double,cuts:array<int>>>"
+    """Boundaries of the cheapest path, of equals one with the longest last piece;
+    a character without a piece costs more than any path of pieces."""
+    state = "array<struct<cost:double,start:int,cuts:array<int>>>"
     def step(done: Column, i: Column) -> Column:
-        back = lambda start, cost: F.struct((F.element_at(done, start + 1)["cost"] + cost).alias("cost"), F.concat(F.element_at(done, start + 1)["cuts"], F.array(i)).alias("cuts"))
+        back = lambda start, cost: F.struct((F.element_at(done, start + 1)["cost"] + cost).alias("cost"), start.alias("start"), F.concat(F.element_at(done, start + 1)["cuts"], F.array(i)).alias("cuts"))
         ways = F.transform(F.filter(edges, lambda e: e["end"] == i), lambda e: back(e["start"], e["cost"]))
         return F.concat(done, F.array(F.array_min(F.concat(ways, F.array(back(i - 1, F.lit(UNKNOWN_COST))))))).cast(state)
-    first = F.array(F.struct(F.lit(0.0).alias("cost"), F.array(F.lit(0)).alias("cuts"))).cast(state)
+    first = F.array(F.struct(F.lit(0.0).alias("cost"), F.lit(0).alias("start"), F.array(F.lit(0)).alias("cuts"))).cast(state)
     return F.aggregate(F.sequence(F.lit(1), length), first, step, lambda done: F.element_at(done, -1)["cuts"])
 
 
@@ -135,6 +152,41 @@ def encode_units(words: DataFrame, pieces: Pieces) -> DataFrame:
     return found.select("unit", F.when(F.col("edges").isNotNull(), path(F.col("edges"), F.length("unit"))).otherwise(F.sequence(F.lit(0), F.length("unit"))).alias("cuts"))
 
 
+def merged_cuts(chars: str, cost: dict[str, float]) -> list[int]:
+    """What :func:`merged_path` gives for one unit. Only edges that join two
+    neighbouring parts are held, so long units take little more time a character."""
+    size = len(chars)
+    end, before = [*range(1, size + 1)], [*range(-1, size)]  # of the part that starts at a place
+    edges = [(cost[p], i, i + 2) for i in range(size - 1) if (p := chars[i:i + 2]) in cost]
+    heapify(edges)
+    while edges:
+        _, a, b = heappop(edges)
+        middle = end[a]
+        if not a < middle < b or end[middle] != b:
+            continue  # one of its parts has been merged with another
+        end[a], end[middle], before[b] = b, 0, a
+        if b < size and (p := chars[a:end[b]]) in cost:
+            heappush(edges, (cost[p], a, end[b]))
+        if a and (p := chars[before[a]:b]) in cost:
+            heappush(edges, (cost[p], before[a], b))
+    cuts = [0]
+    while cuts[-1] < size:
+        cuts.append(end[cuts[-1]])
+    return cuts
+
+
+def viterbi_cuts(chars: str, cost: dict[str, float], longest: int) -> list[int]:
+    """What :func:`viterbi_path` gives for one unit."""
+    best = [(0.0, 0)]
+    for i in range(1, len(chars) + 1):
+        ways = [(best[a][0] + cost[p], a) for a in range(max(0, i - longest), i) if (p := chars[a:i]) in cost]
+        best.append(min([*ways, (best[i - 1][0] + UNKNOWN_COST, i - 1)]))
+    cuts = [len(chars)]
+    while cuts[-1]:
+        cuts.append(best[cuts[-1]][1])
+    return cuts[::-1]
+
+
 def count_units(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,21 +214,13 @@ def encode_texts(docs: DataFrame, model: str, restore: bool = False) -> DataFram
     shared = spark.sparkContext.broadcast((pieces, dict(zip(common["unit"].to_pylist(), known, strict=True))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from sentencepiece import SentencePieceProcessor
-
         pieces, common = shared.value
-        library, decode = SentencePieceProcessor(model_proto=pieces.model), decoder(pieces)
+        encode, decode = pieces.encode, decoder(pieces)
         for batch in batches:
             for some in T.slices(batch, "text", T.SLICE_BYTES // 2):
                 ends, codes, values = units(some.column("text"))
                 values = values.to_pylist()
-                of_unit = [*map(common.get, values)]
-                rare = [i for i, ids in enumerate(of_unit) if ids is None]
-                for at in range(0, len(rare), 20_000):
-                    own = rare[at:at + 20_000]
-                    # after a line break the library puts no space before the unit; the break's two ids go again
-                    for i, ids in zip(own, library.encode(["\n" + values[i] for i in own], num_threads=1), strict=True):
-                        of_unit[i] = np.array(ids[2:], "<u4").tobytes()
+                of_unit = [common[u] if u in common else encode(u) for u in values]
                 ids, done = T.spread(of_unit, codes)
                 ids = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], done])[ends], pa.int32()), pa.array(ids.view(np.int32)))
                 yield pa.record_batch({"doc_id": some.column("doc_id"), "ids": ids} | ({"text": decode(ids)} if restore else {}))

@@ -151,6 +151,28 @@ def test_viterbi_path_is_the_cheapest(spark):
         assert sum(cost.get(r.unit[a:b], pieces.UNKNOWN_COST) for a, b in zip(r.cuts, r.cuts[1:], strict=False)) == pytest.approx(best(r.unit))
 
 
+def test_units_take_one_path_wherever_they_are_encoded(spark):
+    # made-up units; every second score table has many equally cheap paths
+    rnd = random.Random(5)
+    words = ["".join(rnd.choice("abc") for _ in range(rnd.randint(1, 9))) for _ in range(60)]
+    texts = [None, "a", "b", "ab", "ba", "aba", "bab", "bb", "abab"]
+    for merges, scores in ((True, [0, -9, -8, -3, -1, -2, -5, -4, -6]), (False, [0, -3, -3.5, -4, -4.5, -6.5, -5, -9, -8]), (False, [0, *[-1.0] * 8])):
+        table = pieces.Pieces(texts, [float(x) for x in scores], [], 0, merges=merges)
+        encode, id_of = table.encode, {p: i for i, p in enumerate(texts) if p}
+        for r in pieces.encode_units(spark.createDataFrame([(w,) for w in words], "unit string"), table).collect():
+            assert encode(r.unit) == table.ids(r.unit, r.cuts, id_of), (r.unit, r.cuts)
+
+
+def test_rare_and_long_units_go_through_the_lattice():
+    import sentencepiece
+
+    # made-up texts: no unit occurs twice, one is far longer than the others
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library, encode = sentencepiece.SentencePieceProcessor(model_file=model), pieces.Pieces.load(model).encode
+    for text in ("unrepeated wörds \U0001F600 only", "abcdefghij" * 3000):
+        assert np.frombuffer(b"".join(encode(f" {w}") for w in text.split(" ")), "<u4").tolist() == library.encode(text)
+
+
 def test_token_files(spark, docs, empty):
     from tokenizers import Tokenizer
 
