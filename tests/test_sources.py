@@ -54,3 +54,18 @@ def test_partitioned_write_splits_hot_values_and_keeps_rows(spark, tmp_out):
     hot_files = [f for f in os.listdir(os.path.join(out, "k=1")) if f.endswith(".parquet")]
     cold_files = [f for f in os.listdir(os.path.join(out, "k=2")) if f.endswith(".parquet")]
     assert len(hot_files) >= 3 and len(cold_files) == 1
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, tmp_out):
+    from backroom.sources.readers import read_folders
+    sc, rows = spark.sparkContext, spark.range(100).selectExpr("id", "id as folder")
+    rows.coalesce(1).write.partitionBy("folder").parquet(f"{tmp_out}/many")
+    sc.setJobGroup("listing", "lists the folders")
+    try:
+        back = read_folders(spark, f"{tmp_out}/many", rows.schema)
+        jobs = [sc.statusTracker().getJobInfo(j) for j in sc.statusTracker().getJobIdsForGroup("listing")]
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tasks = [sc.statusTracker().getStageInfo(s).numTasks for j in jobs for s in j.stageIds]
+    assert tasks and max(tasks) <= 4 * sc.defaultParallelism < 100
+    assert sorted(map(tuple, back.collect())) == [(i, i) for i in range(100)]
