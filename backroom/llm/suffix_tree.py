@@ -166,8 +166,11 @@ class Layout:
 
 
 def deal(columns: np.ndarray, bucket: np.ndarray, followers: bool) -> pa.RecordBatch:
-    """One packed row for each bucket."""
-    order = np.argsort(bucket << 40 | scatter(columns[1]) & (1 << 40) - 1)
+    """One packed row for each bucket. Positions of one context lie together, in
+    the order of the texts, as they then take less space."""
+    older, last = columns[:2]
+    near = np.where(last < RARE, last << 18 | np.minimum(older + 1, (1 << 18) - 1), 1 << 45 | last - RARE >> 17)
+    order = np.argsort(bucket << 46 | near, kind="stable")
     columns, bucket = columns[:, order], bucket[order]
     first = np.flatnonzero(np.diff(bucket, prepend=-1))
     return pa.record_batch({"bucket": pa.array(bucket[first].astype(np.int32)), "followers": pa.array(np.full(len(first), followers)),

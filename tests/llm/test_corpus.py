@@ -73,6 +73,21 @@ def test_suffix_tree_learns_pairs_of_uncommon_words(spark):
     assert len(split) == 202 and all(split[i].score == pytest.approx(r.score) and split[i].base_score == pytest.approx(r.base_score) for i, r in whole.items())
 
 
+def test_packed_positions_of_a_context_lie_together():
+    # made-up numbers of words: some frequent, some rare ones with a hash
+    rnd = np.random.default_rng(5)
+    words = np.append(np.arange(40), suffix_tree.RARE + rnd.integers(0, suffix_tree.RARE, 10))
+    older, last, word = rnd.choice(words, (3, 5000))
+    older[::9] = suffix_tree.CROSSES
+    at, bucket = np.stack([older, last, word, np.zeros(5000, np.int64), np.arange(5000)]), last % 3
+    packed = suffix_tree.deal(at, bucket, False)
+    assert packed["bucket"].to_pylist() == [0, 1, 2]
+    for b, data in enumerate(packed["data"].to_pylist()):
+        got = [tuple(r) for r in suffix_tree.unpack(data, 5).T.tolist()]
+        place = lambda r: (r[1], r[0] if max(r[:2]) < suffix_tree.RARE else suffix_tree.RARE if r[1] < suffix_tree.RARE else 0, r[4])
+        assert got == sorted((tuple(r) for r in at[:, bucket == b].T.tolist()), key=place)
+
+
 def test_tree_probabilities_sum_to_one():
     gram = lambda *s: sum(x << suffix_tree.BITS * k for k, x in enumerate(reversed(s)))
     any_ = suffix_tree.ANY
