@@ -9,8 +9,10 @@ Every sequence seen twice in training can enter the tree, whatever the size of
 the corpus, so the tree grows with it and no task holds all of it. Each word of
 the corpus travels with the two before it to the bucket of the last of these,
 where all contexts that end in that word are counted, grown into a part of the
-tree and used for scoring. Words too frequent for one bucket have several; what
-follows them is counted beforehand and sent to each.
+tree and used for scoring. Words too frequent for one bucket have several. What
+follows such a word is counted beforehand, dealt by both words; each bucket gets
+the counts of those sequences that it holds. Whether such a context is kept
+depends on sums over all that follows it, which are added up once for all buckets.
 """
 
 from __future__ import annotations
@@ -69,6 +71,8 @@ class Tree:
             here = level.contexts[at] == own
             live, at, own = live[here], at[here], own[here]
             p[live] *= level.rest[at]
+            if not len(level.grams):
+                continue
             gram = own << BITS | symbols[live]
             at = np.minimum(np.searchsorted(level.grams, gram), len(level.grams) - 1)
             hit = level.grams[at] == gram
@@ -174,7 +178,7 @@ def deal(columns: np.ndarray, bucket: np.ndarray, followers: bool) -> pa.RecordB
     columns, bucket = columns[:, order], bucket[order]
     first = np.flatnonzero(np.diff(bucket, prepend=-1))
     return pa.record_batch({"bucket": pa.array(bucket[first].astype(np.int32)), "followers": pa.array(np.full(len(first), followers)),
-                            "data": pa.array([pack(columns[:, a:b]) for a, b in zip(first, np.append(first[1:], len(bucket)), strict=True)], pa.binary())})
+                            "data": pa.array([pack(columns[:, a:b]) for a, b in zip(first, np.append(first, len(bucket))[1:], strict=True)], pa.binary())})
 
 
 def gathered(batches: Iterator[pa.RecordBatch], names: list[str], most: int = BUCKET) -> Iterator[np.ndarray]:
@@ -190,6 +194,21 @@ def gathered(batches: Iterator[pa.RecordBatch], names: list[str], most: int = BU
         yield np.concatenate(held, axis=1)
 
 
+def each_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The two tables of each bucket from rows of :func:`deal`, sorted by bucket."""
+    now, held = None, {False: [], True: []}
+    tables = lambda: tuple(np.concatenate([np.zeros((5, 0), np.int64), *(unpack(x, 5) for x in held[kind])], axis=1) for kind in (False, True))
+    for batch in batches:
+        for own, kind, data in zip(*(batch.column(c) for c in ("bucket", "followers", "data")), strict=True):
+            if own != now:
+                if now is not None:
+                    yield tables()
+                now, held = own, {False: [], True: []}
+            held[kind.as_py()].append(data.as_py())
+    if now is not None:
+        yield tables()
+
+
 def count_sequences(contexts: list[np.ndarray], symbols: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
     """(k, gram, n) for sequences of a k-symbol context (negative: none) and the
     next symbol, or ANY for the context alone, found at least LEAST times."""
@@ -204,10 +223,26 @@ def count_sequences(contexts: list[np.ndarray], symbols: np.ndarray) -> list[tup
     return out
 
 
-def grow_tree(root: np.ndarray, sequences: pa.Table, depth: int, least_gain: float) -> Tree:
+def compare(own: np.ndarray, n: np.ndarray, before: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """What :func:`judge` needs of each context's sequences, to be added up:
+    their number, their count, the suffix's probability of their next words and
+    the gain from these. ``own`` has each sequence's place in ``totals``."""
+    return np.stack([np.bincount(own, x, len(totals)) for x in (np.ones(len(n)), n, before, n * np.log(n / totals[own] / before))])
+
+
+def judge(sums: np.ndarray, totals: np.ndarray, least_gain: float) -> tuple[np.ndarray, np.ndarray]:
+    """Whether to keep each context, and the share that it leaves to its suffix."""
+    sequences, seen, expected, gain = sums
+    left = np.maximum(totals - seen, 0)
+    gain = gain + np.where(left > 0, left * np.log(np.maximum(left, 1) / totals / np.maximum(1 - expected, 1e-12)), 0)
+    return gain > least_gain * (sequences + 1), 1 - (seen - DISCOUNT * sequences) / totals
+
+
+def grow_tree(root: np.ndarray, sequences: pa.Table, depth: int, least_gain: float, judged: tuple = ()) -> Tree:
     """Adds the contexts, shortest first, under which the observed next words
     are more likely than under the suffix by ``least_gain`` nats (the count
-    times the Kullback-Leibler divergence) for each probability stored."""
+    times the Kullback-Leibler divergence) for each probability stored.
+    ``judged`` has, for each length, contexts with a known result of :func:`judge`."""
     tree = Tree(root)
     for k in range(1, depth + 1):
         mine = sequences.filter(pc.equal(sequences["k"], k)).sort_by("gram")
@@ -217,31 +252,85 @@ def grow_tree(root: np.ndarray, sequences: pa.Table, depth: int, least_gain: flo
         own = np.searchsorted(contexts, gram >> BITS)
         suffixes = [(gram >> BITS) & (1 << BITS * j) - 1 for j in range(1, k)]
         before = tree.probabilities(suffixes, gram & ANY)
-        sums = lambda x: np.bincount(own, x, len(contexts))
-        seen, expected = sums(n), sums(before)
-        left = np.maximum(totals - seen, 0)
-        gain = sums(n * np.log(n / totals[own] / before)) + np.where(left > 0, left * np.log(np.maximum(left, 1) / totals / np.maximum(1 - expected, 1e-12)), 0)
-        keep = gain > least_gain * (sums(np.ones(len(n))) + 1)
+        keep, rest = judge(compare(own, n, before, totals), totals, least_gain)
+        if k <= len(judged):
+            known, *result = judged[k - 1]
+            at = np.searchsorted(contexts, known)
+            keep[at], rest[at] = result
         if k > 1:  # the tree holds every suffix of a context that it holds
             keep &= np.isin(contexts & (1 << BITS * (k - 1)) - 1, tree.levels[-1].contexts)
         value = (n - DISCOUNT) / totals[own]
         stays = keep[own] if len(own) else np.zeros(0, bool)
-        tree.levels.append(Level(contexts[keep], (1 - sums(value))[keep], gram[stays], value[stays]))
-        if not stays.any():
+        tree.levels.append(Level(contexts[keep], rest[keep], gram[stays], value[stays]))
+        if not keep.any():
             break
     return tree
 
 
-def score_bucket(at: np.ndarray, followers: np.ndarray, n_of: np.ndarray, size: int, layout: Layout, least_gain: float) -> pa.RecordBatch:
+def single_share(word: np.ndarray, rare_n: np.ndarray, n_of: np.ndarray, size: int) -> np.ndarray:
+    """Probability of words by their own count, which ``rare_n`` has for rare ones."""
+    return (np.where(word < RARE, n_of[np.minimum(word, len(n_of) - 1)], rare_n) + 1) / size
+
+
+def ask_followers(at: np.ndarray, layout: Layout) -> Iterator[np.ndarray]:
+    """Each sequence after a context with several buckets, once for each bucket
+    that holds it: the word before the last (CROSSES if the context is one
+    word), the last, the next, the count in training texts and the bucket."""
+    older, last, word, text = at[:, layout.parts_of(at[1]) > 1]
+    to, train = layout.bucket(older, last, text), text & 1 == 0
+    ids, code = np.unique(word, return_inverse=True)
+    for context, own in ((last, last >= 0), (np.searchsorted(layout.pairs, layout.pair(older, last)), layout.frequent_pair(older, last))):
+        _, first, same = np.unique((context[own] * len(ids) + code[own]) * layout.buckets + to[own], return_index=True, return_inverse=True)
+        before = np.full(len(first), CROSSES) if context is last else older[own][first]
+        yield np.stack([before, last[own][first], word[own][first], np.bincount(same, train[own], len(first)).astype(np.int64), to[own][first]])
+
+
+def new_sequences(rows: np.ndarray) -> np.ndarray:
+    """Where another sequence starts in sorted rows."""
+    return np.append(True, (rows[:3, 1:] != rows[:3, :-1]).any(axis=0))[:rows.shape[1]]
+
+
+def answer_followers(asked: np.ndarray, rare: np.ndarray) -> np.ndarray:
+    """Adds up the counts from :func:`ask_followers` and drops sequences found
+    less than LEAST times. Rows are sorted and have the two words before, the
+    next, its count if it is rare, the sequence's count and the bucket."""
+    asked = asked[:, np.lexsort(asked[2::-1])]
+    start = new_sequences(asked)
+    n = np.add.reduceat(asked[3], np.flatnonzero(start))[np.cumsum(start) - 1] if len(start) else asked[3]
+    (older, last, word, _, to), n = asked[:, n >= LEAST], n[n >= LEAST]
+    words, first = np.unique(rare[2], return_index=True)
+    rare_n = np.zeros(len(word), np.int64)
+    rare_n[word >= RARE] = rare[3, first[np.searchsorted(words, word[word >= RARE])]]
+    return np.stack([older, last, word, rare_n, n, to])
+
+
+def compare_followers(rows: np.ndarray, n_of: np.ndarray, size: int, layout: Layout, judged: list) -> np.ndarray:
+    """Sums for :func:`judge` from rows of :func:`answer_followers`: of one-word
+    contexts, or of frequent pairs once ``judged`` has the former's results."""
+    older, last, word, rare_n, n, _ = rows[:, new_sequences(rows)]
+    before, one = single_share(word, rare_n, n_of, size), older < 0
+    if not judged:
+        return compare(last[one], n[one], before[one], n_of[:len(layout.parts)])
+    keep, rest = judged[0]
+    ids, code = np.unique(word, return_inverse=True)
+    key, pair = last * len(ids) + code, ~one
+    shorter = n[one][np.searchsorted(key[one], key[pair])]
+    last, before = last[pair], before[pair]
+    before = np.where(keep[last], rest[last] * before + (shorter - DISCOUNT) / n_of[last], before)
+    return compare(np.searchsorted(layout.pairs, layout.pair(older[pair], last)), n[pair], before, layout.pair_counts)
+
+
+def score_bucket(at: np.ndarray, followers: np.ndarray, n_of: np.ndarray, size: int, layout: Layout, judged: list, least_gain: float) -> pa.RecordBatch:
     """Grows the part of the tree that a bucket's positions need and adds up
     each text's scores in it. Both tables have the two words before, the word
-    and its count if it is rare; then the text or the sequence's count."""
+    and its count if it is rare; then the text or the sequence's count.
+    ``judged`` has the results for contexts with several buckets."""
     older, last, word, rare_n, text = at
     train = text & 1 == 0
-    count = lambda word, rare_n: np.where(word < RARE, n_of[np.minimum(word, len(n_of) - 1)], rare_n)
-    single = (count(word, rare_n) + 1) / size
+    single = single_share(word, rare_n, n_of, size)
+    often = [layout.parts_of(last) > 1, layout.frequent_pair(older, last)]
     ids, n = np.unique(at[:3, train], return_counts=True)
-    ids = np.union1d(ids[n >= LEAST], followers[:3])
+    ids = reduce(np.union1d, (followers[:3], last[often[0]], older[often[1]]), ids[n >= LEAST])
     ids = ids[ids >= 0]
     if len(ids) >= ANY:
         raise OverflowError(f"{len(ids)} different words in one bucket")
@@ -256,21 +345,18 @@ def score_bucket(at: np.ndarray, followers: np.ndarray, n_of: np.ndarray, size:
 
     symbols, before, root = symbol(word), contexts(older, last), np.ones(len(ids) + 1)
     root[symbols] = single
-    often = [layout.parts_of(last) > 1, layout.frequent_pair(older, last)]
     found = count_sequences([np.where(f, CROSSES, c)[train] for f, c in zip(often, before, strict=True)], symbols[train])
-    if followers.shape[1]:
-        older, last, next_word, rare_n, n = followers
-        next_symbol, own = symbol(next_word), contexts(older, last)
-        root[next_symbol] = (count(next_word, rare_n) + 1) / size
-        for k, (mine, context) in enumerate(zip((older < 0, older >= 0), own, strict=True), 1):
-            context, first = np.unique(context[mine], return_index=True)
-            pair = layout.pair(older[mine][first], last[mine][first])
-            total = n_of[last[mine][first]] if k == 1 else layout.pair_counts[np.searchsorted(layout.pairs, pair)]
-            found += [(k, own[k - 1][mine] << BITS | next_symbol[mine], n[mine]), (k, context << BITS | ANY, total)]
+    places, totals, results = (last, np.searchsorted(layout.pairs, layout.pair(older, last))), (n_of, layout.pair_counts), []
+    for k, (result, mine) in enumerate(zip(judged, (followers[0] < 0, followers[0] >= 0), strict=False)):
+        context, first = np.unique(before[k][often[k]], return_index=True)
+        place = places[k][often[k]][first]
+        results.append((context, *(x[place] for x in result)))
+        own = contexts(*followers[:2, mine])[k]
+        found += [(k + 1, own << BITS | symbol(followers[2, mine]), followers[4, mine]), (k + 1, context << BITS | ANY, totals[k][place])]
     root[OTHER] = 1
     sequences = pa.table({"k": np.concatenate([np.full(len(g), k, np.int32) for k, g, _ in found]),
                           "gram": np.concatenate([g for _, g, _ in found]), "n": np.concatenate([n for _, _, n in found])})
-    p = grow_tree(root, sequences, 2, least_gain).probabilities(before, symbols) * np.where(symbols == OTHER, single, 1)
+    p = grow_tree(root, sequences, 2, least_gain, results).probabilities(before, symbols) * np.where(symbols == OTHER, single, 1)
     uid, own = np.unique(text >> 1, return_inverse=True)
     return pa.record_batch({"uid": uid, "n_known": np.bincount(own, single * size > 1.5).astype(np.int64),
                             "base_score": np.bincount(own, np.log10(single)), "score": np.bincount(own, np.log10(p))})
@@ -304,7 +390,7 @@ def score_texts(docs: DataFrame, least_gain: float = 3.0, bucket: int = BUCKET)
     layout = Layout(buckets, np.clip(-(-n_of[:frequent] // most), 1, buckets))
     inputs = numbered.select("uid", "held_out", "size", "word", "codes")
     names = ["older", "last", "word", "rare_n", "n"]
-    parts = []
+    size, parts, judged = tokens + kinds + 1, [], []
     if layout.parts.max() > 1:
         def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for older, last, _, text in positions(batches, words.value):
@@ -316,22 +402,36 @@ def score_texts(docs: DataFrame, least_gain: float = 3.0, bucket: int = BUCKET)
 
         def count_followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for at in positions(batches, words.value):
-                older, last, word, _ = at[:, (at[3] & 1 == 0) & (layout.parts_of(at[1]) > 1)]
-                ids, code = np.unique(word, return_inverse=True)
-                pair = layout.pair(older, last)
-                for context, own in ((last, last >= 0), (pair, np.isin(pair, layout.pairs))):
-                    grams, first, n = np.unique(context[own] * len(ids) + code[own], return_index=True, return_counts=True)
-                    yield pa.record_batch({"older": older[own][first] if context is pair else np.full(len(n), CROSSES), "last": last[own][first], "word": word[own][first], "n": n})
+                for asked in ask_followers(at, layout):
+                    yield deal(asked, (scatter(asked[2]) + np.where(asked[2] < RARE, scatter(asked[1]), 0)) % buckets, True)
 
-        def send_followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in gathered(batches, names):
-                copies = layout.parts_of(rows[1])
-                for part in range(copies.max()):
-                    own = rows[:, copies > part]
-                    yield deal(own, (scatter(own[1]) + part) % buckets, True)
+        def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for word, n in gathered(batches, ["word", "rare_n"]):
+                yield deal(np.stack([word, word, word, n, n]), scatter(word) % buckets, False)
 
-        followers = inputs.mapInArrow(count_followers, "older long, last long, word long, n long").groupBy("older", "last", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST)
-        parts.append(followers.join(rare, "word", "left").select("older", "last", "word", F.coalesce("rare_n", F.lit(0)).alias("rare_n"), "n").mapInArrow(send_followers, "bucket int, followers boolean, data binary"))
+        def add_followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for counts, asked in each_bucket(batches):
+                yield pa.record_batch({"data": pa.array([pack(list(answer_followers(asked, counts)))], pa.binary())})
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = sum(compare_followers(unpack(x.as_py(), 6), n_of, size, layout, judged) for batch in batches for x in batch.column("data"))
+            if np.ndim(sums):
+                yield pa.record_batch({"context": np.arange(sums.shape[1]), **dict(zip("abcd", sums, strict=True))})
+
+        def send_followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for data in batch.column("data"):
+                    rows = unpack(data.as_py(), 6)
+                    yield deal(rows[:5], rows[5], True)
+
+        followers, dealt = job_dir(spark, "followers"), "bucket int, followers boolean, data binary"
+        asked = inputs.mapInArrow(count_followers, dealt).unionByName(rare.where(F.col("rare_n") >= LEAST).mapInArrow(send_counts, dealt))
+        asked.repartition(-(-buckets // 4), "bucket").sortWithinPartitions("bucket").mapInArrow(add_followers, "data binary").write.parquet(followers)
+        answers = spark.read.parquet(followers)
+        for totals in (n_of[:frequent], layout.pair_counts)[:1 + (len(layout.pairs) > 0)]:
+            sums = answers.mapInArrow(add_up, "context long, a double, b double, c double, d double").groupBy("context").agg(*(F.sum(c).alias(c) for c in "abcd")).toArrow().sort_by("context")
+            judged = [*judged, judge(np.stack([sums[c].to_numpy() for c in "abcd"]), np.maximum(totals, 1), least_gain)]
+        parts.append(answers.mapInArrow(send_followers, dealt))
 
     def send_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in positions(batches, words.value):
@@ -347,19 +447,9 @@ def score_texts(docs: DataFrame, least_gain: float = 3.0, bucket: int = BUCKET)
             yield deal(rows, layout.bucket(rows[0], rows[1], rows[4]), False)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, held = None, {False: [], True: []}
-        table = lambda kind: np.concatenate([np.zeros((5, 0), np.int64), *(unpack(x, 5) for x in held[kind])], axis=1)
-        for batch in batches:
-            for own, kind, data in zip(*(batch.column(c) for c in ("bucket", "followers", "data")), strict=True):
-                if own != now and held[False]:
-                    yield score_bucket(table(False), table(True), n_of, size, layout, least_gain)
-                if own != now:
-                    now, held = own, {False: [], True: []}
-                held[kind.as_py()].append(data.as_py())
-        if held[False]:
-            yield score_bucket(table(False), table(True), n_of, size, layout, least_gain)
-
-    size = tokens + kinds + 1
+        for at, followers in each_bucket(batches):
+            yield score_bucket(at, followers, n_of, size, layout, judged, least_gain)
+
     parts.append(inputs.mapInArrow(send_known, "bucket int, followers boolean, data binary"))
     parts.append(inputs.mapInArrow(find_rare, "older long, last long, word long, n long").join(rare, "word", "left")
                  .select("older", "last", "word", F.coalesce("rare_n", F.lit(0)).alias("rare_n"), "n").mapInArrow(send_rare, "bucket int, followers boolean, data binary"))

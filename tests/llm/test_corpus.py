@@ -88,6 +88,27 @@ def test_packed_positions_of_a_context_lie_together():
         assert got == sorted((tuple(r) for r in at[:, bucket == b].T.tolist()), key=place)
 
 
+def test_buckets_get_only_the_followers_that_they_hold():
+    # made-up numbers of words: the first two have several buckets, and so has their pair
+    rnd = np.random.default_rng(6)
+    layout = suffix_tree.Layout(50, np.array([40, 30, 1]), np.array([1]), np.array([900]))
+    words = np.append(np.arange(300), suffix_tree.RARE + np.arange(300))
+    at = np.stack([rnd.integers(0, 4, 6000), rnd.integers(0, 4, 6000), rnd.choice(words, 6000), rnd.integers(0, 500, 6000)])
+    to, want, held = layout.bucket(at[0], at[1], at[3]).tolist(), Counter(), set()
+    for (older, last, word, text), bucket in zip(at.T.tolist(), to, strict=True):
+        for context in [(suffix_tree.CROSSES, last)] * (last < 2) + [(older, last)] * ((older, last) == (0, 1)):
+            want[*context, word] += text % 2 == 0
+            held.add((*context, word, bucket))
+    asked = np.concatenate([x for part in np.split(at, 3, axis=1) for x in suffix_tree.ask_followers(part, layout)], axis=1)
+    rare = np.stack([suffix_tree.RARE + np.arange(300)] * 3 + [np.arange(300)] * 2)
+    got = {(older, last, word, bucket): (rare_n, n) for older, last, word, rare_n, n, bucket in suffix_tree.answer_followers(asked, rare).T.tolist()}
+    none = [suffix_tree.answer_followers(x, rare) for x in suffix_tree.ask_followers(at[:, at[1] > 1], layout)]
+    assert [suffix_tree.unpack(suffix_tree.pack(list(x)), 6).shape for x in none] == [(6, 0)] * 2
+    assert suffix_tree.deal(none[0][:5], none[0][5], True).num_rows == 0
+    assert suffix_tree.compare_followers(none[0], np.ones(3, np.int64), 9, layout, []).shape == (4, 3)
+    assert got == {(*s, b): (max(s[2] - suffix_tree.RARE, 0), want[s]) for *s, b in held for s in [tuple(s)] if want[s] >= 2}
+
+
 def test_tree_probabilities_sum_to_one():
     gram = lambda *s: sum(x << suffix_tree.BITS * k for k, x in enumerate(reversed(s)))
     any_ = suffix_tree.ANY
