@@ -69,3 +69,23 @@ def test_many_folders_are_listed_by_few_tasks(spark, tmp_out):
     tasks = [sc.statusTracker().getStageInfo(s).numTasks for j in jobs for s in j.stageIds]
     assert tasks and max(tasks) <= 4 * sc.defaultParallelism < 100
     assert sorted(map(tuple, back.collect())) == [(i, i) for i in range(100)]
+
+
+def test_folders_hold_only_parquet_files_and_damage_is_noticed(spark, tmp_out):
+    import pyarrow.parquet as pq
+    from backroom.sources.readers import read_folders
+    from backroom.sources.writers import write_partitioned
+    rows, out = spark.range(40).selectExpr("id * 1000003 as id", "id % 4 as folder"), f"{tmp_out}/checked"
+    write_partitioned(rows, out, "folder", partitions=2)
+    files = [os.path.join(out, f"folder={k}", f) for k in range(4) for f in os.listdir(os.path.join(out, f"folder={k}"))]
+    assert all(f.endswith(".parquet") for f in files)
+    assert sorted(map(tuple, read_folders(spark, out, rows.schema).collect())) == [(i * 1000003, i % 4) for i in range(40)]
+    # Damaged on purpose: the last byte of a page of values.
+    chunk = pq.read_metadata(files[0]).row_group(0).column(0)
+    with open(files[0], "r+b") as f:
+        f.seek((chunk.dictionary_page_offset or chunk.data_page_offset) + chunk.total_compressed_size - 1)
+        last = f.read(1)[0]
+        f.seek(-1, os.SEEK_CUR)
+        f.write(bytes([last ^ 1]))
+    with pytest.raises(Exception, match="(?i)checksum|CRC"):
+        read_folders(spark, out, rows.schema).collect()
